@@ -39,6 +39,12 @@ def clean_text(c) -> Column:
     return F.when((t == "") | (F.lower(t) == "nan"), F.lit(None).cast("string")).otherwise(t)
 
 
+def trimmed_or_null(c) -> Column:
+    """Trimmed text, NULL when nothing is left."""
+    t = utrim(c)
+    return F.when(t != "", t)
+
+
 def is_blank_or_dash(c) -> Column:
     """NULL, '' or '-' exactly: the fallback test of the importer."""
     c = col_(c)
