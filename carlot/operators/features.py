@@ -294,35 +294,44 @@ def _lookup_join(df: DataFrame, table: list, column: str, out: str, default: flo
 
 def fit_features(train: DataFrame, as_of_year: int = 2026, smoothing: float = 20.0,
                  include_depreciation: bool = False) -> FeatureState:
-    """Fit the default-profile preparation on training rows."""
-    hp_median = column_medians(train, ["horsepower"])["horsepower"]
-    impute_medians = column_medians(coerce_numeric(train), IMPUTE_COLUMNS)
-    feats = engineer(train, as_of_year, hp_median, impute_medians)
-    g = feats.agg(F.avg("price")).first()[0]
-    encodings = {}
-    for c in TARGET_ENCODED:
-        rows = target_encoding_table(feats, c, smoothing, g).collect()
-        encodings[c] = [[r["value"], r["encoding"]] for r in rows]
-    levels = {c: v[1:] for c, v in category_levels(feats, ONE_HOT).items()}
-    state = FeatureState(as_of_year=as_of_year, hp_median=hp_median, impute_medians=impute_medians,
-                         global_mean=g, smoothing=smoothing, target_encodings=encodings, levels=levels,
-                         include_depreciation=include_depreciation)
-    numeric = list(NUMERIC_FEATURES)
-    if include_depreciation:
-        numeric.insert(numeric.index("new_price"), "depreciation_ratio")
-    names = numeric + list(BINARY_FEATURES) + [f"{c}_encoded" for c in TARGET_ENCODED] + \
-        [f"{c}_{lvl}" for c in ONE_HOT for lvl in levels[c]]
-    state.feature_names = names
-    raw = _raw_matrix(feats, state)
-    state.fill_medians = column_medians(raw, names)
-    filled = _fill(raw, state)
-    quart = _quartiles(filled, names)
-    for c in names:
-        q1, med, q3 = quart.get(c, (0.0, 0.0, 0.0))
-        iqr = (q3 - q1) if q1 is not None else 0.0
-        state.center[c] = med if med is not None else 0.0
-        state.scale[c] = iqr if iqr else 1.0
-    return state
+    """Fit the default-profile preparation on training rows.
+
+    The training frames are persisted for the few small aggregates that the
+    fit needs and released at the end.
+    """
+    base = coerce_numeric(train).persist()
+    try:
+        medians = column_medians(base, ["horsepower", *IMPUTE_COLUMNS])
+        hp_median = medians.pop("horsepower")
+        feats = engineer(train, as_of_year, hp_median, medians).persist()
+        g = feats.agg(F.avg("price")).first()[0]
+        encodings = {c: [] for c in TARGET_ENCODED}
+        parts = [target_encoding_table(feats, c, smoothing, g).withColumn("__c", F.lit(c)) for c in TARGET_ENCODED]
+        for r in parts[0].unionByName(parts[1]).collect():
+            encodings[r["__c"]].append([r["value"], r["encoding"]])
+        levels = {c: v[1:] for c, v in category_levels(feats, ONE_HOT).items()}
+        state = FeatureState(as_of_year=as_of_year, hp_median=hp_median, impute_medians=medians,
+                             global_mean=g, smoothing=smoothing, target_encodings=encodings, levels=levels,
+                             include_depreciation=include_depreciation)
+        numeric = list(NUMERIC_FEATURES)
+        if include_depreciation:
+            numeric.insert(numeric.index("new_price"), "depreciation_ratio")
+        names = numeric + list(BINARY_FEATURES) + [f"{c}_encoded" for c in TARGET_ENCODED] + \
+            [f"{c}_{lvl}" for c in ONE_HOT for lvl in levels[c]]
+        state.feature_names = names
+        raw = _raw_matrix(feats, state).select(*names).persist()
+        state.fill_medians = column_medians(raw, names)
+        quart = _quartiles(_fill(raw, state), names)
+        for c in names:
+            q1, med, q3 = quart.get(c, (0.0, 0.0, 0.0))
+            iqr = (q3 - q1) if q1 is not None else 0.0
+            state.center[c] = med if med is not None else 0.0
+            state.scale[c] = iqr if iqr else 1.0
+        raw.unpersist()
+        feats.unpersist()
+        return state
+    finally:
+        base.unpersist()
 
 
 def _quartiles(df: DataFrame, columns: Sequence[str]) -> dict:

@@ -94,6 +94,6 @@ m AS (SELECT model_name, run_id, avg(abs(actual - predicted)) AS mae,
         coalesce(avg(CASE WHEN actual >= 300000 AND actual < 500000 THEN abs(actual - predicted) END), avg(abs(actual - predicted))) AS mae_300k_to_500k,
         coalesce(avg(CASE WHEN actual >= 500000 THEN abs(actual - predicted) END), avg(abs(actual - predicted))) AS mae_over_500k
       FROM p GROUP BY model_name, run_id)
-SELECT m.model_name, g.id AS model_id, m.run_id AS training_run_id, mae, rmse, r2_score, mape, median_ae,
-  percentile_90_error, mae_under_100k, mae_100k_to_300k, mae_300k_to_500k, mae_over_500k
+SELECT m.model_name, g.id AS model_id, m.run_id AS training_run_id, m.mae, m.rmse, m.r2_score, m.mape,
+  m.median_ae, m.percentile_90_error, m.mae_under_100k, m.mae_100k_to_300k, m.mae_300k_to_500k, m.mae_over_500k
 FROM m LEFT JOIN ml_models g ON g.name = m.model_name"""
