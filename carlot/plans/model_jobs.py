@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from carlot.functions import text as tx
 from carlot.operators import features as fe
 from carlot.operators import models as md
-from carlot.plans.feature_jobs import AS_OF_YEAR, modelling_rows
+from carlot.plans.feature_jobs import AS_OF_YEAR, FEATURE_INPUT, modelling_rows
+from carlot.sources.tables import read_table
 
 SEED = 42
 
@@ -123,3 +124,33 @@ def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     pred = model.transform(data.where(F.col("is_test")))
     return pred.select("id", F.col("price").alias("actual"), F.col("prediction").alias("predicted"),
                        F.lit(int(model.getNumTrees)).alias("rounds"))
+
+
+# Defaults for inputs a listing lacks when it is scored.
+SCORING_DEFAULTS = {"mileage": 50000, "horsepower": 150, "torque_nm": 200, "doors": 5, "weight": 1500,
+                    "acceleration": 10.0, "top_speed": 180, "range_km": 0, "battery_capacity": 0.0}
+
+
+def score_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Score every listing with the cross-validated ridge model trained on the modelling rows.
+
+    Confidence is 100 × test R² clipped to [70, 98]; the range is ± test MAE.
+    """
+    data, state = prepared(spark, root)
+    names = state.feature_names
+    res = md.cv_search(_folds(data.where(~F.col("is_test")), names),
+                       md.ridge_candidates(md.logspace(-2, 4, 50)), md.ridge_solver)
+    test = _linear_output(data, names, res.fit, {})
+    err = F.col("actual") - F.col("predicted")
+    stats = test.agg((1 - F.avg(err * err) / F.var_pop("actual")).alias("r2"), F.avg(F.abs(err)).alias("mae")).first()
+    cars = read_table(spark, root, "cars", list(FEATURE_INPUT))
+    cars = cars.withColumn("year", F.coalesce(F.col("model_year"), F.col("year")).cast("int")) \
+        .withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(cars.schema[c].dataType)) for c, v in SCORING_DEFAULTS.items()})
+    scored = fe.transform_features(cars, state, scaled=True, vector_col=None) \
+        .select("id", res.fit.predict_column(names).alias("__p"))
+    mae = float(stats["mae"])
+    conf = min(max(100 * float(stats["r2"]), 70.0), 98.0)
+    return scored.select(
+        "id", F.bround("__p", 2).alias("predicted_price"), F.lit(conf).alias("confidence"),
+        F.bround(F.greatest(F.col("__p") - mae, F.lit(0.0)), 2).alias("price_min"),
+        F.bround(F.col("__p") + mae, 2).alias("price_max"), F.lit("v1.0.0-ridge").alias("model_version"))
