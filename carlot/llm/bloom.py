@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.llm.columns import free_names
-from carlot.session import materialize
+from carlot.llm.storage import stored
 
 #: Cells per half of the filter: 2 x 2^25 bits, 8 MB of bits.
 CELLS = 1 << 25
@@ -25,7 +25,7 @@ def _cells(key: Column, cells: int) -> list[Column]:
 def build(keys: DataFrame, key: str, least: int = 1, cells: int = CELLS) -> DataFrame:
     """Filter of the cells that at least ``least`` rows of ``keys`` mark."""
     marked = keys.select(F.explode(F.array(*_cells(F.col(key), cells))).alias("cell")).groupBy("cell").count()
-    return materialize(marked.where(F.col("count") >= least).groupBy(F.shiftright("cell", 6).alias("word"))
+    return stored(marked.where(F.col("count") >= least).groupBy(F.shiftright("cell", 6).alias("word"))
                        .agg(F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 AS int))")).alias("bits")))
 
 

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -67,8 +68,8 @@ def assemble(turns: pa.RecordBatch, learned: str = "assistant") -> pa.RecordBatc
     new = np.ones(len(turns), bool)
     if len(turns) > 1:
         a, b = ids.slice(0, len(ids) - 1), ids.slice(1)
-        same = pa.compute.or_kleene(pa.compute.equal(a, b).fill_null(False),
-                                    pa.compute.and_(a.is_null(), b.is_null()))
+        same = pc.or_kleene(pc.equal(a, b).fill_null(False),
+                                    pc.and_(a.is_null(), b.is_null()))
         new[1:] = ~same.to_numpy(zero_copy_only=False)
     first = np.flatnonzero(new)
     role, text = _Texts(turns["role"], (*_CONTROL, b":")), _Texts(turns["text"], _CONTROL)
@@ -82,7 +83,7 @@ def assemble(turns: pa.RecordBatch, learned: str = "assistant") -> pa.RecordBatc
     role.scatter(buffer, starts + len(HEAD))
     text.scatter(buffer, text_starts)
     points = np.concatenate(([0], np.cumsum((buffer & 0xC0) != 0x80)))
-    learn = np.flatnonzero(pa.compute.equal(turns["role"], learned).fill_null(False).to_numpy(zero_copy_only=False))
+    learn = np.flatnonzero(pc.equal(turns["role"], learned).fill_null(False).to_numpy(zero_copy_only=False))
     origin = points[starts[first[np.searchsorted(first, learn, "right") - 1]]] if len(learn) else np.zeros(0, int)
     spans = np.stack((points[text_starts[learn]] - origin, points[text_starts[learn] + text.lengths[learn]] - origin), 1)
     bounds = np.append(starts[first], len(buffer)).astype(np.int64)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from carlot.llm import bloom
 from carlot.llm.columns import ascii_lower, free_names
-from carlot.session import materialize
+from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
 
@@ -58,6 +58,6 @@ def drop_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", cel
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: the copy that stays, the number of equal texts and the text's SHA-256 digest."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    digests = materialize(docs.select("doc_id", F.sha2(ascii_lower(F.col("text")), 256).alias("digest")))
+    digests = stored(docs.select("doc_id", F.sha2(ascii_lower(F.col("text")), 256).alias("digest")))
     return duplicate_groups(digests, "doc_id", "digest").select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carlot.llm.columns import WORD_GAP, free_names
-from carlot.session import materialize
+from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -87,8 +87,8 @@ def document_sizes(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: its words, its source's words and target, and the words that the mix takes of it."""
-    docs = materialize(document_sizes(read_table(spark, folder, "documents", ["doc_id", "source", "text"])))
-    targets = materialize(source_targets(docs))
+    docs = stored(document_sizes(read_table(spark, folder, "documents", ["doc_id", "source", "text"])))
+    targets = stored(source_targets(docs))
     taken = queue_mix(docs, targets).groupBy("doc_id").agg(F.sum("size").alias("taken"))
     out = docs.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
     return (out.join(taken, "doc_id", "left")
@@ -100,8 +100,8 @@ def mixed_documents(docs: DataFrame, id: str = "doc_id", source: str = "source",
 
     Ids must tell the documents apart.
     """
-    sizes = materialize(document_sizes(docs.select(id, source, F.col(text).alias("mixed_text")), "mixed_text"))
-    served = queue_mix(sizes, materialize(source_targets(sizes, source)), id, source)
+    sizes = stored(document_sizes(docs.select(id, source, F.col(text).alias("mixed_text")), "mixed_text"))
+    served = queue_mix(sizes, stored(source_targets(sizes, source)), id, source)
     key, finish, round_ = free_names(docs, "served_id", "served_finish", "served_round")
     served = served.select(F.col(id).alias(key), F.col("finish").alias(finish), F.col("round").alias(round_))
     return docs.join(served, F.col(id) == F.col(key)).orderBy(finish, key, round_).drop(key, finish, round_)

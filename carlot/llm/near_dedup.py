@@ -24,21 +24,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from carlot.llm import bloom
 from carlot.llm.columns import free_names
 from carlot.llm.shingles import chunks, mix, shingles, text_digests, word_hashes
-from carlot.session import materialize
+from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
 BANDS, ROWS = 20, 4
 SIMILAR = 0.8
-HUBS = 8
+HUBS = 2
 
 
 def weigh(elements: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,30 +125,49 @@ def sign(docs: DataFrame, id: str, text: str, bands: int, rows: int) -> DataFram
             .select("id", F.struct("digest", "digest2").alias("digest"), "bands"))
 
 
-@F.pandas_udf(DoubleType())
-def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Weighted Jaccard similarity of the shingles of two texts."""
-    out = np.zeros(len(a))
-    for k, pair in enumerate(zip(a, b)):
-        _, starts = found = shingles(*word_hashes(pa.array(pair, pa.large_string())))
-        one, two = (np.unique(found[0][starts[i]:starts[i + 1]], return_counts=True) for i in (0, 1))
-        _, i, j = np.intersect1d(one[0], two[0], assume_unique=True, return_indices=True)
-        common = np.minimum(one[1][i], two[1][j]).sum()
-        out[k] = common / max(1, starts[2] - common)
-    return pd.Series(out)
+def occurrences(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """32 bits for every element of every set, telling repeated elements of a set apart.
+
+    Two sets share as many of these as their elements have occurrences in common.
+    """
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    key = elements + mix(owner.astype(np.uint64))
+    order = np.argsort(key, kind="stable")
+    new = np.flatnonzero(np.concatenate(([True], key[order][1:] != key[order][:-1])))
+    nth = np.empty(len(order), np.uint64)
+    nth[order] = np.arange(len(order)) - np.repeat(new, np.diff(np.append(new, len(order))))
+    return (mix(elements + mix(nth)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def shingle_sets(rows: DataFrame) -> DataFrame:
+    """``(id, shingles)`` from ``(id, text)``, for exact comparison."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text", 1 << 19):
+                found, starts = shingles(*word_hashes(part["text"]))
+                yield pa.RecordBatch.from_arrays(
+                    [part["id"], pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)),
+                                                          pa.array(occurrences(found, starts)))], ["id", "shingles"])
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, shingles array<int>")
+
+
+def similarity(a: Column, b: Column) -> Column:
+    """Weighted Jaccard similarity of two texts from their ``shingles``."""
+    common = F.size(F.array_intersect(a, b))
+    return common / F.greatest(F.size(a) + F.size(b) - common, F.lit(1))
 
 
 def components(links: DataFrame) -> DataFrame:
     """``(id, class)`` for every id in ``links (a, b)``: the smallest id that it is connected to."""
-    edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    state = materialize(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b"))
+    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    state = stored(edges.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b"))
                         .select("id", F.least("id", "b").alias("class")))
     while True:
         near = (edges.join(state, edges.b == state.id).groupBy(F.col("a").alias("id"))
                 .agg(F.min("class").alias("near")))
         step = state.join(near, "id").select("id", F.col("class").alias("old"), F.least("class", "near").alias("class"))
         up = state.select(F.col("id").alias("class"), F.col("class").alias("above"))
-        state = materialize(step.join(up, "class", "left").select("id", "old", F.least("class", "above").alias("class")))
+        state = stored(step.join(up, "class", "left").select("id", "old", F.least("class", "above").alias("class")))
         if state.where("old <> class").isEmpty():
             return state.select("id", "class")
 
@@ -162,16 +179,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
     The class is named by its smallest id.  With the default bands a pair of
     similarity 0.8 shares no bucket with a probability of 3 in 100,000.
     """
-    signed = materialize(sign(docs, id, text, bands, rows))
-    texts = materialize(signed.groupBy("digest").agg(F.min(F.struct("id", "bands")).alias("r"))
+    signed = stored(sign(docs, id, text, bands, rows))
+    texts = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "bands")).alias("r"))
                         .select("digest", "r.id", "r.bands"))
     placed = texts.select("id", F.explode("bands").alias("bucket"))
     shared = placed.groupBy("bucket").count().where("count > 1").select("bucket")
-    placed = materialize(placed.join(shared, "bucket"))
+    placed = stored(placed.join(shared, "bucket"))
     ids = placed.select("id").distinct()
     maybe = bloom.mark(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), F.xxhash64("id"),
                        bloom.build(ids.select(F.xxhash64("id").alias("key")), "key"), "maybe")
-    bodies = materialize(maybe.where("maybe").drop("maybe").join(ids, "id", "left_semi"))
+    sets = stored(shingle_sets(maybe.where("maybe").drop("maybe").join(ids, "id", "left_semi")))
     links = classes = tested = None
     turn = 0
     while True:
@@ -189,10 +206,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
                  .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        compared = materialize(
-            pairs.join(bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", (similarity("text_a", "text_b") >= similar).alias("linked")))
+        compared = stored(
+            pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+            .select("a", "b", (similarity(F.col("set_a"), F.col("set_b")) >= similar).alias("linked")))
         found = compared.where("linked").select("a", "b")
         tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
         turn += 1
@@ -219,7 +236,7 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     """``docs`` with one row per class of near duplicates, with all columns."""
     gone, flag, key = free_names(docs, "gone_id", "maybe_gone", "gone_key")
     classes = near_duplicates(docs, id, text)
-    lost = materialize(classes.where(F.col(id) != F.col("class_id")).select(F.col(id).alias(gone)))
+    lost = stored(classes.where(F.col(id) != F.col("class_id")).select(F.col(id).alias(gone)))
     marked = bloom.mark(docs, F.xxhash64(id), bloom.build(lost.select(F.xxhash64(gone).alias(key)), key), flag)
     sure = marked.where(~F.col(flag)).drop(flag)
     return sure.unionByName(marked.where(F.col(flag)).drop(flag).join(lost, F.col(id) == F.col(gone), "left_anti"))

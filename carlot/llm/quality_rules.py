@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.llm.columns import free_names, let, words
-from carlot.session import materialize
+from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -151,7 +151,7 @@ def learn_rules(labelled: DataFrame, text: str = "text", bad: str = "bad", *, ma
     rows = (labelled.where(F.col(bad).isNotNull())
             .select(F.col(bad).alias("bad"), (F.pmod(F.xxhash64(text), F.lit(3)) == 0).alias("prune"),
                     text_statistics(F.col(text)).alias("stats")))
-    rows = materialize(rows.where(~base_failed(F.col("stats")))
+    rows = stored(rows.where(~base_failed(F.col("stats")))
                        .select("bad", "prune", measures_of(F.col("stats")).alias("m")).coalesce(4))
     share = [k / cuts for k in range(1, cuts)]
     points = rows.agg(*[F.percentile_approx(F.col("m")[m], share, 10_000).alias(m) for m in MEASURES]).first()
@@ -165,7 +165,7 @@ def learn_rules(labelled: DataFrame, text: str = "text", bad: str = "bad", *, ma
         """How many candidate thresholds of the measure lie below the row's value."""
         value, below = F.col("m")[measure], F.array(*[F.lit(float(v)) for v in values[measure]])
         return F.struct(F.lit(measure).alias("measure"), F.size(F.filter(below, lambda v: v < value)).alias("level"))
-    rows = materialize(rows.withColumn("levels", F.array(*[level(m) for m in MEASURES if values[m]])))
+    rows = stored(rows.withColumn("levels", F.array(*[level(m) for m in MEASURES if values[m]])))
     left = rows
     while len(found.rules) < max_rules:
         rule = _grow(left.where(~F.col("prune")), values, max_thresholds)

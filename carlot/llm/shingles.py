@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WIDTH = 5
 BLOCK = 1 << 22
@@ -93,7 +94,7 @@ def text_digests(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def chunks(batch: pa.RecordBatch, column: str, most: int = BLOCK):
     """Slices of the batch whose texts have about ``most`` bytes, at least one row each."""
-    size = np.concatenate(([0], np.cumsum(pa.compute.binary_length(batch[column].fill_null("")).to_numpy(False))))
+    size = np.concatenate(([0], np.cumsum(pc.binary_length(batch[column].fill_null("")).to_numpy(False))))
     done = 0
     while done < len(batch):
         stop = max(done + 1, int(np.searchsorted(size, size[done] + most, "right")) - 1)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from carlot.llm.shingles import chunks
-from carlot.session import materialize
+from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
 SIZES = (3, 4, 5, 6)
@@ -81,7 +81,7 @@ class ToxicityModel:
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", *, penalty: float = 0.01,
         smoothing: float = 1.0) -> ToxicityModel:
     """Learn from ``labelled``, a bounded set of texts with labels 0 and 1."""
-    rows = materialize(labelled.where(F.col(label).isin(0, 1))
+    rows = stored(labelled.where(F.col(label).isin(0, 1))
                        .select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).repartition(12))
     seen = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     toxic, clean = seen.get(1.0, 0), seen.get(0.0, 0)
@@ -120,7 +120,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", *, penalt
                     [part["label"], pa.ListArray.from_arrays(pa.array(ends), pa.array(place[bucket][order]))],
                     ["label", "places"])
     vector = F.udf(lambda places: SparseVector(len(ratios), places, ratios[places]), VectorUDT())
-    points = materialize(rows.mapInArrow(scaled, "label double, places array<bigint>")
+    points = stored(rows.mapInArrow(scaled, "label double, places array<bigint>")
                          .select("label", vector("places").alias("features")).coalesce(4))
     model = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(points)
     return ToxicityModel(float(model.intercept), buckets, model.coefficients.toArray() * ratios)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.llm.columns import ascii_lower
-from carlot.session import materialize
+from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
 EXPLICIT = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -63,7 +63,7 @@ def mine_rules(labelled: DataFrame, *, support: float = 0.002, confidence: float
     lower bound of its confidence, ``certainty`` standard errors down, reaches
     ``confidence``; this keeps chance finds out.
     """
-    sets = materialize(labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD)))
+    sets = stored(labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD)))
                                        .otherwise(F.col("tokens")).alias("items")))
     total = sets.count()
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(sets)
@@ -72,7 +72,7 @@ def mine_rules(labelled: DataFrame, *, support: float = 0.002, confidence: float
     rules = (model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (lower >= confidence))
              .select(F.array_sort("antecedent").alias("tokens")))
     rarity = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return materialize(rules.select("tokens", F.explode("tokens").alias("token")).join(rarity, "token")
+    return stored(rules.select("tokens", F.explode("tokens").alias("token")).join(rarity, "token")
                        .groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("token")))
 
 
