@@ -38,7 +38,8 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the shared checkpoint folder of the session.
 
     ``fallback`` is used, and set on the context, only when the session has
-    no ``spark.checkpoint.dir``; a cluster always names a shared folder.
+    no ``spark.checkpoint.dir``.  Without a fallback that is a folder in the
+    warehouse, which all executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,7 +47,7 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         root = root.get() if root.isDefined() else None
     if not root:
         if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
+            fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/scratch"
         spark.conf.set("spark.checkpoint.dir", fallback)
         root = fallback
     spark.sparkContext.setCheckpointDir(root)
