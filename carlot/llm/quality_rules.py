@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlot.llm.columns import free_names, let, words
+from carlot.llm.columns import let, words
 from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
@@ -148,11 +148,10 @@ def learn_rules(labelled: DataFrame, text: str = "text", bad: str = "bad", *, ma
     bad, on the growing and on the pruning rows, and it covers ``min_rows`` bad
     ones.  ``cuts`` quantiles per measure are the candidate thresholds.
     """
-    rows = (labelled.where(F.col(bad).isNotNull())
-            .select(F.col(bad).alias("bad"), (F.pmod(F.xxhash64(text), F.lit(3)) == 0).alias("prune"),
-                    text_statistics(F.col(text)).alias("stats")))
-    rows = stored(rows.where(~base_failed(F.col("stats")))
-                       .select("bad", "prune", measures_of(F.col("stats")).alias("m")).coalesce(4))
+    rows = stored(labelled.where(F.col(bad).isNotNull()).select(
+        F.col(bad).alias("bad"), (F.pmod(F.xxhash64(text), F.lit(3)) == 0).alias("prune"),
+        let(text_statistics(F.col(text)), lambda s: F.when(~base_failed(s), measures_of(s))).alias("m")))
+    rows = rows.where("m IS NOT NULL").coalesce(4)
     share = [k / cuts for k in range(1, cuts)]
     points = rows.agg(*[F.percentile_approx(F.col("m")[m], share, 10_000).alias(m) for m in MEASURES]).first()
     seen = {m: sorted(set(points[m] or [])) for m in MEASURES}
@@ -224,7 +223,7 @@ def labelled_sample(spark: SparkSession, folder: str, most: int) -> DataFrame:
     return docs.join(F.broadcast(labels), "doc_id").select("text", (F.col("quality") == 0).alias("bad"))
 
 
-def score_quality(spark: SparkSession, folder: str, train_rows: int = 20_000) -> DataFrame:
+def score_quality(spark: SparkSession, folder: str, train_rows: int = 10_000) -> DataFrame:
     """Statistics and verdict of every document of a folder.
 
     Rules are learned from at most ``train_rows`` labelled documents; the
@@ -241,6 +240,4 @@ def score_quality(spark: SparkSession, folder: str, train_rows: int = 20_000) ->
 
 def keep_good(docs: DataFrame, rules: RuleList, text: str = "text") -> DataFrame:
     """Rows of ``docs`` that pass the base check and meet no rule, with all their columns."""
-    stats, = free_names(docs, "text_statistics")
-    return (docs.withColumn(stats, text_statistics(F.col(text)))
-            .where(~base_failed(F.col(stats)) & (rules.matched(F.col(stats)) == 0)).drop(stats))
+    return docs.where(let(text_statistics(F.col(text)), lambda s: ~base_failed(s) & (rules.matched(s) == 0)))

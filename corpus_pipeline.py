@@ -13,7 +13,7 @@ from carlot.session import scratch_path
 from carlot.sources.tables import read_table
 
 #: Labelled documents that the quality rules are learned from, at most.
-TRAIN_ROWS = 20_000
+TRAIN_ROWS = 10_000
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
