@@ -119,7 +119,7 @@ def parse_bool(c, true_words=vocab.TRUE_WORDS, false_words=vocab.FALSE_WORDS) ->
 
 _ISO_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
 _ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DAY_FIRST_RE = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+_DAY_FIRST_RE = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
 
 def parse_timestamp(c) -> Column:
@@ -131,9 +131,8 @@ def parse_timestamp(c) -> Column:
     t = utrim(col_(c))
     day_first = F.concat(
         F.regexp_extract(t, _DAY_FIRST_RE, 3), F.lit("-"),
-        F.lpad(F.regexp_extract(t, _DAY_FIRST_RE, 2), 2, "0"), F.lit("-"),
-        F.lpad(F.regexp_extract(t, _DAY_FIRST_RE, 1), 2, "0"), F.lit("T"),
-        F.lpad(F.regexp_extract(t, _DAY_FIRST_RE, 4), 2, "0"), F.lit(":"),
+        F.regexp_extract(t, _DAY_FIRST_RE, 2), F.lit("-"), F.regexp_extract(t, _DAY_FIRST_RE, 1), F.lit("T"),
+        F.regexp_extract(t, _DAY_FIRST_RE, 4), F.lit(":"),
         F.regexp_extract(t, _DAY_FIRST_RE, 5), F.lit(":00Z"))
     return (F.when(t.rlike(_ISO_TS_RE), t.try_cast("timestamp"))
             .when(t.rlike(_ISO_DATE_RE), F.concat(t, F.lit("T00:00:00Z")).try_cast("timestamp"))

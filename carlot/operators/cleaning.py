@@ -237,8 +237,7 @@ def clean_listings(raw: DataFrame, as_of: Column | None = None, keep_raw: Sequen
         "new_price": tx.parse_price("model_new_price"),
         "model_year": year,
         "year": year,
-        "mileage": F.coalesce(tx.parse_int_measure("details_mileage_km", " km"),
-                              tx.parse_int_measure(opt("mileage_km_numeric"))),
+        "mileage": tx.parse_int_measure("details_mileage_km", " km"),
         "first_registration": tx.clean_text("details_first_registration"),
         "production_date": tx.clean_text(opt("details_production_year")),
         "fuel_type": fuel,

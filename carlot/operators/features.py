@@ -14,6 +14,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -284,14 +285,31 @@ def category_levels(train: DataFrame, columns: Sequence[str]) -> dict:
 
 def _lookup_join(df: DataFrame, table: list, column: str, out: str, default: float) -> DataFrame:
     """Null-safe left join of a small fitted (value, encoding) table."""
-    spark = df.sparkSession
-    small = spark.createDataFrame([(v, float(e)) for v, e in table], f"__v string, {out} double")
-    if len(table) <= 100000:
-        small = F.broadcast(small)
+    rows = pd.DataFrame({"__v": [v for v, _ in table], out: [float(e) for _, e in table]})
+    small = df.sparkSession.createDataFrame(rows.astype({"__v": object}), f"__v string, {out} double")
     joined = df.join(small, df[column].cast("string").eqNullSafe(small["__v"]), "left").drop("__v")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(default)))
 
 
+def level_columns(levels: dict) -> dict:
+    """Column name of each (column, level): ``column_level``, made safe and unique for Spark.
+
+    Dots and backticks become underscores; a name that differs from an earlier
+    one only in case gets a number.
+    """
+    names, taken = {}, set()
+    for column in ONE_HOT:
+        for level in levels[column]:
+            name = base = f"{column}_{level}".replace(".", "_").replace("`", "_")
+            number = 1
+            while name.lower() in taken:
+                number += 1
+                name = f"{base}_{number}"
+            taken.add(name.lower())
+            names[column, level] = name
+    return names
+
+
 def fit_features(train: DataFrame, as_of_year: int = 2026, smoothing: float = 20.0,
                  include_depreciation: bool = False) -> FeatureState:
     """Fit the default-profile preparation on training rows.
@@ -317,7 +335,7 @@ def fit_features(train: DataFrame, as_of_year: int = 2026, smoothing: float = 20
         if include_depreciation:
             numeric.insert(numeric.index("new_price"), "depreciation_ratio")
         names = numeric + list(BINARY_FEATURES) + [f"{c}_encoded" for c in TARGET_ENCODED] + \
-            [f"{c}_{lvl}" for c in ONE_HOT for lvl in levels[c]]
+            list(level_columns(levels).values())
         state.feature_names = names
         raw = _raw_matrix(feats, state).select(*names).persist()
         state.fill_medians = column_medians(raw, names)
@@ -344,7 +362,7 @@ def _raw_matrix(feats: DataFrame, state: FeatureState) -> DataFrame:
     df = feats
     for c in TARGET_ENCODED:
         df = _lookup_join(df, state.target_encodings[c], c, f"{c}_encoded", state.global_mean)
-    onehot = {f"{c}_{lvl}": (F.col(c) == F.lit(lvl)).cast("int") for c in ONE_HOT for lvl in state.levels[c]}
+    onehot = {name: (F.col(c) == F.lit(lvl)).cast("int") for (c, lvl), name in level_columns(state.levels).items()}
     if onehot:
         df = df.withColumns(onehot)
     return df.withColumns({n: F.col(n).cast("double") for n in state.feature_names})

@@ -84,7 +84,8 @@ def import_listings(raw: DataFrame, cars: DataFrame, as_of: Column | None = None
     by_id = first.where(F.col("__ext").isNotNull()).join(
         cars.select(F.col("external_id").alias("__ext")).where(F.col("__ext").isNotNull()), "__ext", "left_anti")
     by_url = first.where(F.col("__ext").isNull()).join(
-        cars.select(F.col("url").alias("__key")).where(F.col("__key").isNotNull()), "__key", "left_anti")
+        cars.select(F.explode(F.array("url", "external_id")).alias("__key")).where(F.col("__key").isNotNull()),
+        "__key", "left_anti")  # a table may hold the url as id where a listing has none
     new = by_id.unionByName(by_url)
     keys = new.select(F.col("__key").alias("listing_key"), F.col("__ext").alias("external_id"),
                       tx.clean_text("url").alias("url"), tx.clean_text("brand").alias("brand"),

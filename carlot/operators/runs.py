@@ -94,7 +94,8 @@ def mark_running(runs: DataFrame) -> DataFrame:
 
 
 def _clamp(c: Column, bound: float = 99.9999) -> Column:
-    return F.least(F.greatest(c, F.lit(-bound)), F.lit(bound))
+    """``c`` within ``bound`` of zero; NULL stays NULL."""
+    return F.when(c > bound, F.lit(bound)).when(c < -bound, F.lit(-bound)).otherwise(c)
 
 
 def register_models(registry: DataFrame, preds: DataFrame, run_id: Column | int | None = None,

@@ -89,8 +89,9 @@ def filter_valid_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows in the typed 62-column listing schema."""
-    return cl.clean_listings(read_table(spark, root, "raw_listings"))
+    """Valid raw rows in the typed 62-column listing schema."""
+    valid, _ = cl.filter_valid(read_table(spark, root, "raw_listings"))
+    return cl.clean_listings(valid)
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------
@@ -178,7 +179,7 @@ _TS = r"""CASE
   WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$')
     THEN TRY_CAST(t AS TIMESTAMPTZ)
   WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(t || 'T00:00:00Z' AS TIMESTAMPTZ)
-  WHEN regexp_matches(t, '^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{2}$')
+  WHEN regexp_matches(t, '^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}$')
     THEN TRY_CAST(try_strptime(t, '%d-%m-%Y %H:%M') AS TIMESTAMP) AT TIME ZONE 'UTC'
   END"""
 

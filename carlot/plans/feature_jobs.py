@@ -114,7 +114,8 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
     return fe.label_encode(_train(spark, root), LABEL_COLUMNS)
 
 
-ROBUST_COLUMNS = ("age", "mileage_log", "mileage_per_year", "horsepower", "horsepower_log", *fe.IMPUTE_COLUMNS)
+ROBUST_COLUMNS = ("age", "mileage_log", "mileage_per_year", "horsepower", "horsepower_log", *fe.IMPUTE_COLUMNS,
+                  "doors", "seats")
 
 
 def robust_scale(spark: SparkSession, root: str) -> DataFrame:

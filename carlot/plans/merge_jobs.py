@@ -92,7 +92,8 @@ SELECT k AS listing_key, ext AS external_id, {q.clean_text('url')} AS url, {q.cl
   {q.clean_text('model')} AS model, {q.parse_price('price')} AS price, scraped_at
 FROM f WHERE rn = 1
   AND NOT (ext IS NOT NULL AND ext IN (SELECT external_id FROM cars WHERE external_id IS NOT NULL))
-  AND NOT (ext IS NULL AND k IN (SELECT url FROM cars WHERE url IS NOT NULL))"""
+  AND NOT (ext IS NULL AND k IN (SELECT url FROM cars WHERE url IS NOT NULL
+                                 UNION ALL SELECT external_id FROM cars WHERE external_id IS NOT NULL))"""
 
 _LAST_BY_ID = f"""b AS (
   SELECT * FROM (

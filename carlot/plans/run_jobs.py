@@ -69,7 +69,7 @@ def record_training_run(spark: SparkSession, root: str) -> DataFrame:
     finished = registry.agg(F.max("created_at")).first()[0]
     return rn.record_training_run(read_table(spark, root, "training_runs"), registry,
                                   sizes["n"], sizes["n"] - sizes["t"], sizes["t"], 0.0, names,
-                                  names[0] if names else None, F.lit(finished))
+                                  names[0] if names else None, F.lit(finished)).drop("notes")
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------

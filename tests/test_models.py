@@ -9,12 +9,13 @@ from carlot.operators import models as md
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    # Planted signal, made up for the test: y = 3·x0 + 2·x1 − x2 + 0.5·noise + 100.
-    rng = np.random.default_rng(42)
-    x = rng.standard_normal((1000, 10))
-    y = 3 * x[:, 0] + 2 * x[:, 1] - x[:, 2] + 0.5 * rng.standard_normal(1000) + 100
+    # Uneven scales and two correlated columns; only columns 1, 4 and 6 carry the target.
+    rng = np.random.default_rng(8117)
+    x = rng.uniform(-2, 2, (1400, 7)) * [1, 1.5, 1, 1, 0.8, 1, 1.2]
+    x[:, 5] += 0.4 * x[:, 4]
+    y = 7 - 1.7 * x[:, 1] + 4.2 * x[:, 4] + 0.6 * x[:, 6] + rng.laplace(0, 0.3, 1400)
     rows = [tuple(map(float, r)) + (float(t), i) for i, (r, t) in enumerate(zip(x, y))]
-    cols = [f"x{i}" for i in range(10)]
+    cols = [f"x{i}" for i in range(7)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", y double, id long")
     return df.repartition(7), x, y, cols
 
@@ -22,7 +23,7 @@ def planted(spark):
 def test_moments_match_numpy(planted):
     df, x, y, cols = planted
     m = md.fold_moments(df, cols, "y")[0]
-    assert m.n == 1000
+    assert m.n == 1400
     np.testing.assert_allclose(m.xtx, x.T @ x, rtol=1e-10)
     np.testing.assert_allclose(m.xty, x.T @ y, rtol=1e-10)
 
@@ -35,11 +36,11 @@ def test_ols_and_ridge_match_closed_form(planted):
     want = np.linalg.lstsq(a, y, rcond=None)[0]
     np.testing.assert_allclose(ols.intercept, want[0], rtol=1e-8)
     np.testing.assert_allclose(ols.coef, want[1:], rtol=1e-6, atol=1e-8)
-    np.testing.assert_allclose(ols.coef[:3], [3, 2, -1], atol=0.1)
+    np.testing.assert_allclose(ols.coef[[1, 4, 6]], [-1.7, 4.2, 0.6], atol=0.1)
     alpha = 50.0
     xc, yc = x - x.mean(0), y - y.mean()
     ridge = md.solve_ridge(m, alpha)
-    np.testing.assert_allclose(ridge.coef, np.linalg.solve(xc.T @ xc + alpha * np.eye(10), xc.T @ yc), rtol=1e-8)
+    np.testing.assert_allclose(ridge.coef, np.linalg.solve(xc.T @ xc + alpha * np.eye(7), xc.T @ yc), rtol=1e-8)
 
 
 def test_lasso_path_matches_coordinate_descent(planted):
@@ -49,7 +50,7 @@ def test_lasso_path_matches_coordinate_descent(planted):
     for fit, alpha in zip(path, [0.01, 0.1, 1.0]):
         cd = md.solve_elastic_net(m, alpha, 1.0, tol=1e-14)
         np.testing.assert_allclose(fit.coef, cd.coef, atol=1e-6)
-    assert np.sum(np.abs(path[-1].coef) > 1e-4) < 10
+    assert np.sum(np.abs(path[-1].coef) > 1e-4) < 7
 
 
 def test_moments_do_not_depend_on_partitioning(planted):
