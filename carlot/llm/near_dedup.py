@@ -36,7 +36,7 @@ from carlot.sources.tables import read_table
 
 BANDS, ROWS = 20, 4
 SIMILAR = 0.8
-HUBS = 2
+HUBS = 4
 
 
 def weigh(elements: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,8 +183,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
     texts = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "bands")).alias("r"))
                         .select("digest", "r.id", "r.bands"))
     placed = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("mates")).where("mates > 1")
     placed = stored(placed.join(shared, "bucket"))
+    placed = stored(placed.select("id", "bucket").join(placed.groupBy("id").agg(F.sum("mates").alias("mates")), "id"))
     ids = placed.select("id").distinct()
     maybe = bloom.mark(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), F.xxhash64("id"),
                        bloom.build(ids.select(F.xxhash64("id").alias("key")), "key"), "maybe")
@@ -194,8 +195,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
     while True:
         members = placed.withColumn("class", F.col("id")) if classes is None else (
             placed.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")))
-        # First the same hub for all buckets of a group, which settles most texts; then random ones.
-        orders = [F.xxhash64("id")] if turn == 0 else [F.xxhash64("id", "bucket", F.lit(turn * HUBS + k))
+        # First the text with the most company, which is often what the others were copied from; then random ones.
+        orders = [-F.col("mates")] if turn == 0 else [F.xxhash64("id", "bucket", F.lit(turn * HUBS + k))
                                                       for k in range(HUBS)]
         hubs = (members.groupBy("bucket")
                 .agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "class")) for o in orders]).alias("hubs"),
