@@ -8,11 +8,12 @@ earliest dart of each coordinate is kept.  Two texts agree in a coordinate with
 probability equal to their weighted Jaccard similarity.  The work is proportional to
 the shingles plus the darts, not to their product.
 
-Bands of coordinates put similar texts in common buckets.  In a bucket all members
-are compared with a hub, not with each other, and the exact similarity decides.
-Linked texts form a class.  Buckets whose members are still in several classes get
-further hubs, until a round finds no link.  Texts that agree word for word
-are one text for all this, so copies cost nothing.
+Bands of coordinates put similar texts in common buckets.  Buckets are split by text
+size, since similar texts have similar sizes.  In a bucket all members are compared
+with a hub, not with each other, and the exact similarity decides.  Linked texts form
+a class.  Buckets whose members are still in several classes are split once more, by
+further bands of their members, and get other hubs in a few more rounds.  Texts that
+agree word for word are one text for all this, so copies cost nothing.
 
 NULL and empty texts have no shingles; they are equal to each other and near no other
 text.  A text of fewer than five words is a single shingle.  An empty table gives an
@@ -21,6 +22,7 @@ empty result.  Ids must tell the rows apart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +38,9 @@ from carlot.sources.tables import read_table
 
 BANDS, ROWS = 20, 4
 SIMILAR = 0.8
-HUBS = 4
+HUBS = 2
+NEXT_BANDS = 3
+ROUNDS = 3
 
 
 def weigh(elements: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,24 +109,25 @@ def band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def sign(docs: DataFrame, id: str, text: str, bands: int, rows: int) -> DataFrame:
-    """``(id, digest, bands)``: what tells word-for-word copies, and the buckets of each text."""
+    """``(id, digest, n, bands)``: what tells word-for-word copies, number of shingles, and buckets of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text", 1 << 19):
                 hashes, starts = word_hashes(part["text"])
-                owner, elements, weights = weigh(*shingles(hashes, starts))
+                found, places = shingles(hashes, starts)
+                owner, elements, weights = weigh(found, places)
                 keys = band_keys(dart_signatures(owner, elements, weights, len(part), bands * rows), bands, rows)
                 n = np.where(np.diff(starts) > 0, bands, 0)
                 ends = np.concatenate(([0], np.cumsum(n))).astype(np.int32)
                 digest = text_digests(hashes, starts)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[n > 0].ravel()))],
-                    ["id", "digest", "digest2", "bands"])
+                     pa.array(np.diff(places)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[n > 0].ravel()))],
+                    ["id", "digest", "digest2", "n", "bands"])
     rows_in = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows_in.schema["id"].dataType.simpleString()
-    return (rows_in.mapInArrow(run, f"id {kind}, digest bigint, digest2 bigint, bands array<bigint>")
-            .select("id", F.struct("digest", "digest2").alias("digest"), "bands"))
+    return (rows_in.mapInArrow(run, f"id {kind}, digest bigint, digest2 bigint, n bigint, bands array<bigint>")
+            .select("id", F.struct("digest", "digest2").alias("digest"), "n", "bands"))
 
 
 def occurrences(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -172,61 +177,81 @@ def components(links: DataFrame) -> DataFrame:
             return state.select("id", "class")
 
 
+def size_levels(n: Column, similar: float) -> Column:
+    """Two levels for a set of ``n`` elements; sets that can be ``similar`` have a level in common."""
+    level = F.floor(F.log(n) / (max(-math.log(similar), 1e-9) * (1 + 1e-9)))
+    return F.array(level, level + 1)
+
+
+def hub_pairs(members: DataFrame, orders: list[Column], similar: float) -> DataFrame:
+    """``(id, hub)``: members of each ``bucket`` with its first text by each order, if of another class and similar size."""
+    hubs = (members.groupBy("bucket")
+            .agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "class", "n")) for o in orders]).alias("hubs"),
+                 F.min("class").alias("low"), F.max("class").alias("high"))
+            .where("low <> high").select("bucket", F.explode("hubs").alias("hub")))
+    n, hub_n = F.col("n"), F.col("hub.n")
+    return (members.join(hubs, "bucket")
+            .where((F.col("class") != F.col("hub.class")) & (F.least(n, hub_n) >= F.greatest(n, hub_n) * similar - 1e-6))
+            .select("id", F.col("hub.id").alias("hub")).distinct())
+
+
+def compare(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """``pairs (id, hub)`` with ``linked``: whether the exact similarity is high enough."""
+    of_hub = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    # A fixed number of partitions: the pairs are small, but comparing them is not.
+    pairs = pairs.repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id", "hub")
+    return stored(pairs.join(sets, "id").join(of_hub, "hub").select(
+        "id", "hub", (similarity(F.col("shingles"), F.col("hub_shingles")) >= similar).alias("linked")))
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *, similar: float = SIMILAR,
-                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+                    bands: int = BANDS, rows: int = ROWS, rounds: int = ROUNDS) -> DataFrame:
     """``(id, class_id)`` for every row: rows with the same class are near duplicates.
 
     The class is named by its smallest id.  With the default bands a pair of
-    similarity 0.8 shares no bucket with a probability of 3 in 100,000.
+    similarity 0.8 shares no bucket with a probability of 3 in 100,000.  In crowded
+    buckets a link may need several hubs to be found; each of the ``rounds`` after the
+    first comparison finds most of those that the one before it left.
     """
     signed = stored(sign(docs, id, text, bands, rows))
-    texts = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "bands")).alias("r"))
-                        .select("digest", "r.id", "r.bands"))
-    placed = texts.select("id", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("mates")).where("mates > 1")
-    placed = stored(placed.join(shared, "bucket"))
-    placed = stored(placed.select("id", "bucket").join(placed.groupBy("id").agg(F.sum("mates").alias("mates")), "id"))
-    ids = placed.select("id").distinct()
-    maybe = bloom.mark(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), F.xxhash64("id"),
-                       bloom.build(ids.select(F.xxhash64("id").alias("key")), "key"), "maybe")
-    sets = stored(shingle_sets(maybe.where("maybe").drop("maybe").join(ids, "id", "left_semi")))
-    links = classes = tested = None
-    turn = 0
-    while True:
-        members = placed.withColumn("class", F.col("id")) if classes is None else (
-            placed.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id")))
-        # First the text with the most company, which is often what the others were copied from; then random ones.
-        orders = [-F.col("mates")] if turn == 0 else [F.xxhash64("id", "bucket", F.lit(turn * HUBS + k))
-                                                      for k in range(HUBS)]
-        hubs = (members.groupBy("bucket")
-                .agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "class")) for o in orders]).alias("hubs"),
-                     F.min("class").alias("low"), F.max("class").alias("high"))
-                .where("low <> high").select("bucket", F.explode(F.array_distinct(
-                    F.transform("hubs", lambda h: F.struct(h["id"].alias("id"), h["class"].alias("class"))))).alias("hub")))
-        pairs = (members.join(hubs, "bucket").where(F.col("class") != F.col("hub.class"))
-                 .select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        compared = stored(
-            pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", (similarity(F.col("set_a"), F.col("set_b")) >= similar).alias("linked")))
-        found = compared.where("linked").select("a", "b")
-        tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        turn += 1
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = components(links)
-        elif turn > 1:
-            break
+    texts = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "n", "bands")).alias("r"))
+                         .select("digest", "r.id", "r.n", "r.bands"))
+    placed = texts.select("id", F.posexplode("bands").alias("at", "band"))
+    shared = placed.groupBy("band").agg(F.count("*").alias("mates")).where("mates > 1")
+    company = (placed.join(shared, "band").groupBy("id")
+               .agg(F.collect_list("at").alias("shared"), F.sum("mates").alias("mates")))
+    company = stored(company.join(texts.select("id", "n", "bands"), "id"))
+    sets = stored(shingle_sets(_rows_of(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), company)))
+
+    members = company.select("*", F.col("id").alias("class"), F.explode("shared").alias("at"))
+    members = members.withColumn("level", F.explode(size_levels(F.col("n"), similar)))
+    members = members.withColumn("bucket", F.xxhash64(F.get("bands", "at"), "level"))
+    # The text with the most company is often what the others were copied from.
+    links = compare(hub_pairs(members, [-F.col("mates")], similar), sets, similar).where("linked")
     named = texts.select("digest", F.col("id").alias("text_id"))
     out = signed.select("id", "digest").join(named, "digest")
-    if classes is None:
-        return out.select(F.col("id").alias(id), F.col("text_id").alias("class_id"))
+    classes = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+
+    members = members.drop("class").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    mixed = (members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("low <> high").select("bucket"))
+    finer = [F.xxhash64("bucket", F.get("bands", (F.col("at") + k) % bands)) for k in range(1 + NEXT_BANDS)]
+    members = stored(members.join(mixed, "bucket").select("id", "n", "class", F.explode(F.array(*finer)).alias("bucket")))
+    for turn in range(rounds):
+        orders = [F.xxhash64("id", "bucket", F.lit(turn * HUBS + k)) for k in range(HUBS)]
+        links = links.union(compare(hub_pairs(members, orders, similar), sets, similar).where("linked"))
+    classes = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     return (out.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
             .select(F.col("id").alias(id), F.coalesce("class", "text_id").alias("class_id")))
 
 
+def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is in ``ids``; most others are left out before the shuffle."""
+    marks = bloom.build(ids.select(F.xxhash64("id").alias("key")), "key")
+    maybe = bloom.mark(rows, F.xxhash64("id"), marks, "maybe")
+    return maybe.where("maybe").drop("maybe").join(ids.select("id"), "id", "left_semi")
+
+
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the class of near duplicates that it belongs to; the class's smallest id stays."""
     classes = near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]))
