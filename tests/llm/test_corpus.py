@@ -63,6 +63,17 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == want
 
 
+def test_sets_that_can_be_similar_share_a_size_level(spark):
+    sizes = spark.range(1, 3000).select(F.col("id").alias("n"), F.ceil(F.col("id") * 0.8 - 1e-9).alias("least"))
+    levels = sizes.select(near_dedup.size_levels(F.col("n"), 0.8).alias("a"),
+                          near_dedup.size_levels(F.col("least"), 0.8).alias("b"))
+    assert levels.where(~F.arrays_overlap("a", "b")).count() == 0
+
+
+def test_empty_table_has_no_classes(spark):
+    assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_words_are_hashed_alike_wherever_they_stand(monkeypatch):
     text = "Alpha beta\tgamma  " + "x" * 50 + " alpha"
     monkeypatch.setattr(shingles, "BLOCK", 16)
