@@ -6,9 +6,8 @@ aggregated on the map side, so a key that holds a large share of all rows
 (a listing re-scraped in every crawl) costs one buffered row per task and
 never gathers its rows in one place, unlike a ``row_number`` window.
 
-Merges return new DataFrames; writing them to a new table version is left to
-:func:`carlot.sources.tables.write_table`, so a merge never overwrites a path
-it is reading.
+Merges return new DataFrames and write nothing.  Callers must write the result to
+another path than the tables it reads.
 """
 
 from __future__ import annotations
