@@ -11,9 +11,11 @@ the shingles plus the darts, not to their product.
 Bands of coordinates put similar texts in common buckets.  Buckets are split by text
 size, since similar texts have similar sizes.  In a bucket all members are compared
 with a hub, not with each other, and the exact similarity decides.  Linked texts form
-a class.  Buckets whose members are still in several classes are split once more, by
-further bands of their members, and get other hubs in a few more rounds.  Texts that
-agree word for word are one text for all this, so copies cost nothing.
+a class.  If there are large groups, buckets whose members are still in several classes
+get other hubs for as long as that joins many classes.  An exact join then settles the
+buckets that are left: two similar texts have one of their rarest shingles in common, so
+all pairs of different classes that do are compared.  Texts that agree word for word are
+one text for all this, so copies cost nothing.
 
 NULL and empty texts have no shingles; they are equal to each other and near no other
 text.  A text of fewer than five words is a single shingle.  An empty table gives an
@@ -39,8 +41,12 @@ from carlot.sources.tables import read_table
 BANDS, ROWS = 20, 4
 SIMILAR = 0.8
 HUBS = 2
-NEXT_BANDS = 3
-ROUNDS = 3
+#: A hub with more links than this belongs to a large group, whose other members may need another hub.
+LARGE = 100
+#: Cells in which shingles are counted to tell rare ones from frequent ones.
+CELLS = 1 << 18
+#: Texts with a rare shingle in common that are paired in one piece; more are cut into blocks.
+BLOCK = 500
 
 
 def weigh(elements: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,44 +210,121 @@ def compare(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
         "id", "hub", (similarity(F.col("shingles"), F.col("hub_shingles")) >= similar).alias("linked")))
 
 
+def mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the classes that ``links`` make, without the buckets that hold a single class."""
+    classes = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    members = members.drop("class").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    mixed = (members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("low <> high").select("bucket"))
+    return stored(members.join(mixed, "bucket"))
+
+
+def _cells(elements: pa.Array) -> np.ndarray:
+    return elements.to_numpy(zero_copy_only=False) & (CELLS - 1)
+
+
+def element_counts(texts: DataFrame) -> np.ndarray:
+    """How many ``shingles`` of all texts fall in each of ``CELLS`` cells."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            total += np.bincount(_cells(batch["shingles"].flatten()), minlength=CELLS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "n"])
+    found = (texts.select("shingles").mapInArrow(run, "cell bigint, n bigint")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(texts: DataFrame, similar: float) -> DataFrame:
+    """``(id, class, n, element, place)``: each text's shingles from the rarest on, until fewer than ``similar`` are left.
+
+    All texts follow one order.  The first shingle that two similar texts have in
+    common is among these for both, whatever the order; rare ones make few pairs.
+    """
+    counts = element_counts(texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            elements = batch["shingles"].flatten()
+            n = batch["shingles"].value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            owner = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            values = elements.to_numpy(zero_copy_only=False)
+            order = np.lexsort((values, counts[_cells(elements)], owner))
+            take = np.flatnonzero(place <= n[owner] * (1 - similar) + 1e-6)
+            of = pa.array(owner[take])
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(of), batch["class"].take(of), pa.array(n[owner[take]]), pa.array(values[order][take]),
+                 pa.array(place[take])], ["id", "class", "n", "element", "place"])
+    kind = texts.schema["id"].dataType.simpleString()
+    return (texts.select("id", "class", "shingles")
+            .mapInArrow(run, f"id {kind}, class {kind}, n bigint, element int, place bigint"))
+
+
+def possible_pairs(texts: DataFrame, similar: float, block: int = BLOCK) -> DataFrame:
+    """``(id, hub)``: every pair of ``texts (id, class, shingles)`` of different classes that can be ``similar``.
+
+    The texts with a frequent shingle are cut into blocks, and each two blocks are
+    paired apart from the others, so no shingle is the work of one task.
+    """
+    rare = stored(rarest_shingles(texts, similar))
+    shared = (rare.groupBy("element").agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                                          F.ceil(F.count("*") / block).alias("blocks"))
+              .where("low <> high").select("element", "blocks"))
+    rare = stored(rare.join(shared, "element"))
+    own, every = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    one = rare.select("element", own.alias("row"), every.alias("column"), "id", "class", "n", "place")
+    two = rare.select("element", every.alias("row"), own.alias("column"), F.col("id").alias("hub"),
+                      F.col("class").alias("hub_class"), F.col("n").alias("hub_n"), F.col("place").alias("hub_place"))
+    # At the first common shingle, what is left of both texts must hold all that they need to have in common.
+    left = F.least(F.col("n") - F.col("place"), F.col("hub_n") - F.col("hub_place"))
+    return (one.join(two, ["element", "row", "column"])
+            .where((F.col("id") < F.col("hub")) & (F.col("class") != F.col("hub_class"))
+                   & (left * (1 + similar) >= (F.col("n") + F.col("hub_n")) * similar - 1e-6))
+            .select("id", "hub").distinct())
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *, similar: float = SIMILAR,
-                    bands: int = BANDS, rows: int = ROWS, rounds: int = ROUNDS) -> DataFrame:
+                    bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(id, class_id)`` for every row: rows with the same class are near duplicates.
 
-    The class is named by its smallest id.  With the default bands a pair of
-    similarity 0.8 shares no bucket with a probability of 3 in 100,000.  In crowded
-    buckets a link may need several hubs to be found; each of the ``rounds`` after the
-    first comparison finds most of those that the one before it left.
+    The class is named by its smallest id.  Similar texts that share a bucket are
+    always in one class.  With the default bands a pair of similarity 0.8 shares no
+    bucket with a probability of 3 in 100,000.
     """
     signed = stored(sign(docs, id, text, bands, rows))
     texts = stored(signed.groupBy("digest").agg(F.min(F.struct("id", "n", "bands")).alias("r"))
                          .select("digest", "r.id", "r.n", "r.bands"))
-    placed = texts.select("id", F.posexplode("bands").alias("at", "band"))
+    placed = texts.select("id", "n", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count("*").alias("mates")).where("mates > 1")
-    company = (placed.join(shared, "band").groupBy("id")
-               .agg(F.collect_list("at").alias("shared"), F.sum("mates").alias("mates")))
-    company = stored(company.join(texts.select("id", "n", "bands"), "id"))
+    placed = stored(placed.join(shared, "band"))
+    company = stored(placed.groupBy("id").agg(F.sum("mates").alias("mates")))
     sets = stored(shingle_sets(_rows_of(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), company)))
 
-    members = company.select("*", F.col("id").alias("class"), F.explode("shared").alias("at"))
-    members = members.withColumn("level", F.explode(size_levels(F.col("n"), similar)))
-    members = members.withColumn("bucket", F.xxhash64(F.get("bands", "at"), "level"))
+    members = placed.drop("mates").join(company, "id").withColumn("level", F.explode(size_levels(F.col("n"), similar)))
+    members = members.select("id", "n", "mates", F.col("id").alias("class"), F.xxhash64("band", "level").alias("bucket"))
     # The text with the most company is often what the others were copied from.
-    links = compare(hub_pairs(members, [-F.col("mates")], similar), sets, similar).where("linked")
-    named = texts.select("digest", F.col("id").alias("text_id"))
-    out = signed.select("id", "digest").join(named, "digest")
+    links = found = compare(hub_pairs(members, [-F.col("mates")], similar), sets, similar).where("linked")
+    members = mixed_buckets(members, links)
+    turn, before, left = 0, math.inf, 0
+    # The exact join finds all that is left, but is slow for large groups of similar texts.
+    while left < 0.9 * before and not found.groupBy("hub").count().where(F.col("count") > LARGE).isEmpty():
+        # Every class has the same chance to give the hub, however large it is.
+        orders = [F.struct(F.xxhash64("class", F.lit(turn + k)), F.xxhash64("id", F.lit(turn + k))) for k in range(HUBS)]
+        before = members.select("class").distinct().count()
+        found = compare(hub_pairs(members, orders, similar), sets, similar).where("linked")
+        links = links.union(found)
+        members = mixed_buckets(members, links)
+        turn, left = turn + HUBS, members.select("class").distinct().count()
+    rest = stored(members.select("id", "class").distinct().join(sets, "id"))
+    links = links.union(compare(possible_pairs(rest, similar), sets, similar).where("linked"))
     classes = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-
-    members = members.drop("class").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    mixed = (members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-             .where("low <> high").select("bucket"))
-    finer = [F.xxhash64("bucket", F.get("bands", (F.col("at") + k) % bands)) for k in range(1 + NEXT_BANDS)]
-    members = stored(members.join(mixed, "bucket").select("id", "n", "class", F.explode(F.array(*finer)).alias("bucket")))
-    for turn in range(rounds):
-        orders = [F.xxhash64("id", "bucket", F.lit(turn * HUBS + k)) for k in range(HUBS)]
-        links = links.union(compare(hub_pairs(members, orders, similar), sets, similar).where("linked"))
-    classes = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    return (out.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
+    named = texts.select("digest", F.col("id").alias("text_id"))
+    return (signed.select("id", "digest").join(named, "digest")
+            .join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
             .select(F.col("id").alias(id), F.coalesce("class", "text_id").alias("class_id")))
 
 

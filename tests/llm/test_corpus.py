@@ -63,6 +63,28 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == want
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark):
+    template = " ".join(f"t{k}" for k in range(170))
+    own = {k: [f"o{k}x{i}" for i in range(30)] for k in range(600)}
+    rows = [(k, f"{template} {' '.join(words)}") for k, words in own.items()]
+    rows += [(1000 + k, f"{template} {' '.join(own[k][:-1])} changed") for k in range(20)]
+    # Few and short bands crowd the buckets of a small table.
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"), bands=6, rows=1)
+    assert {r.doc_id: r.class_id for r in found.collect()} == {k: k % 1000 for k, _ in rows}
+
+
+def test_possible_pairs_hold_all_similar_pairs(spark):
+    draw = random.Random(19)
+    base = [draw.sample(range(400), 60) for _ in range(4)]
+    sets = {k: set(draw.sample(base[k % 4], draw.randrange(45, 60))) | set(draw.sample(range(400), draw.randrange(6)))
+            for k in range(80)}
+    texts = spark.createDataFrame([(k, k // 8, list(s)) for k, s in sets.items()], "id int, class int, shingles array<int>")
+    found = {(r.id, r.hub) for r in near_dedup.possible_pairs(texts, 0.8, block=3).collect()}
+    want = {(a, b) for a in sets for b in sets if a < b and a // 8 != b // 8
+            and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert want and want <= found and all(a // 8 != b // 8 for a, b in found)
+
+
 def test_sets_that_can_be_similar_share_a_size_level(spark):
     sizes = spark.range(1, 3000).select(F.col("id").alias("n"), F.ceil(F.col("id") * 0.8 - 1e-9).alias("least"))
     levels = sizes.select(near_dedup.size_levels(F.col("n"), 0.8).alias("a"),
