@@ -4,16 +4,15 @@ Pages of one host share a template.  A few pages of each host are aligned by sim
 tree matching, which finds the largest common top-down part of two element trees
 with the order of children kept.  Aligned nodes with the same text everywhere belong
 to the template; nodes whose text varies are slots.  The wrapper of the host is the
-innermost element that holds most of the text in slots, plus the constant blocks
-found inside it.  It is then applied to every page of the host.
+list of its constant blocks.  Every page of the host keeps all other text, wherever it
+stands: a headline, table or second section may be outside the element with most text.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments vary from page to page as well, so elements that say that they are
 one of these, by tag, class, id or role, are never content.
 
-A page without the host's element, or of a host without a wrapper, is treated as a
-host of its own.  NULL or empty html gives an empty text; a NULL url belongs to the
-host ``''``.  An empty table gives an empty result.
+NULL or empty html gives an empty text; a NULL url belongs to the host ``''``.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -64,9 +63,6 @@ class Node:
     def children(self) -> list[Node]:
         return [x for x in self.parts if isinstance(x, Node)]
 
-    def path(self) -> tuple[str, ...]:
-        return (*self.parent.path(), self.label) if self.parent else ()
-
 
 def parse(html: str) -> Node:
     """The element tree of a page; unclosed elements end with their parent, a paragraph with the next block."""
@@ -158,7 +154,7 @@ def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
 
 
 def induce(pages: list[str]) -> dict:
-    """The wrapper of a host: ``path`` of the element with the content, ``fixed`` texts of the template in it."""
+    """The wrapper of a host: ``fixed`` texts of the template."""
     trees, seen = [], set()
     for page in pages:  # copies of a page would make its text look like template
         tree = parse(page)
@@ -167,7 +163,7 @@ def induce(pages: list[str]) -> dict:
             trees.append(tree)
             seen |= texts
     if not trees:
-        return {"path": [], "fixed": []}
+        return {"fixed": []}
     first, *others = trees
     own = {id(n): " ".join(blocks(n)) for n in _content_nodes(first)}
     same: dict[int, int] = {}
@@ -176,41 +172,19 @@ def induce(pages: list[str]) -> dict:
             if own.get(id(a)) and b.content and own[id(a)] == " ".join(blocks(b)):
                 same[id(a)] = same.get(id(a), 0) + 1
     fixed = {k for k, n in same.items() if n == len(others) and n + 1 >= AGREEING}
-
-    def slots(node: Node) -> int:
-        """Characters of varying text below a node."""
-        if id(node) in fixed or not node.content:
-            return 0
-        return sum(len(x.strip()) if isinstance(x, str) else slots(x) for x in node.parts)
-    node, total = first, slots(first)
-    while inner := [c for c in node.children if c.tag not in _INLINE | {"p"} and slots(c) * 10 >= total * 9 > 0]:
-        node = inner[0]
-    return {"path": node.path(), "fixed": sorted({own[k] for k in fixed})}
+    return {"fixed": sorted({own[k] for k in fixed})}
 
 
 def _content_nodes(node: Node) -> list[Node]:
     return [node, *[x for c in node.children if c.content for x in _content_nodes(c)]]
 
 
-def _at(node: Node, path: list[str]) -> list[Node]:
-    """Elements below ``node`` with the given labels on the way."""
-    found = [node]
-    for label in path:
-        found = [c for n in found for c in n.children if c.label == label]
-    return found
-
-
 def extract(html: str | None, wrapper: dict | None) -> str:
     """The main text of a page under its host's wrapper."""
     if not html:
         return ""
-    root = parse(html)
-    found = _at(root, wrapper["path"]) if wrapper and wrapper["path"] else []
-    if not found:
-        wrapper = induce([html])
-        found = _at(root, wrapper["path"])
-    fixed = set(wrapper["fixed"])
-    return " ".join(text for node in found for text in blocks(node) if text not in fixed)
+    fixed = set(wrapper["fixed"]) if wrapper else set()
+    return " ".join(text for text in blocks(parse(html)) if text not in fixed)
 
 
 def learn_wrappers(pages: DataFrame, id: str, host: str, html: str) -> DataFrame:

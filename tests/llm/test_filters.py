@@ -99,3 +99,13 @@ def test_wrapper_keeps_slots_and_drops_template(spark):
     got = {r.page_id: r.text for r in html_text.extract_texts(rows).collect()}
     assert got == {k: f"Head {k} {' '.join(w[:15])} <b> A&B {w[15]}s {' '.join(w[16:])} end" for k, w in enumerate(words)} | {
         90: "", 91: "", 92: "plain text"}
+
+
+def test_text_beside_the_largest_element_is_kept():
+    def page(k, more=""):
+        body = " ".join(f"word{k}x{i}" for i in range(200))
+        return f"<body><article><h1>Title {k}</h1><div class=body><p>{body}</p></div>{more}</article><p>Imprint</p></body>", body
+    wrapper = html_text.induce([page(k)[0] for k in range(6)])
+    html, body = page(9, "<table><tr><td>price</td><td>12</td></tr></table>")
+    assert html_text.extract(html, wrapper) == f"Title 9 {body} price 12"
+    assert html_text.extract(html, None) == f"Title 9 {body} price 12 Imprint"
