@@ -1,7 +1,8 @@
 """Training sequences of several context sizes, packed with next to no padding.
 
-Documents become token ids, ended by a separator, and are dealt to packing groups
-of bounded size by a hash of their id.  Each group is packed on its own:
+Documents become token ids, ended by a separator, and are dealt by a hash of their id to
+packing groups, as many as the number of documents and the length of the texts ask for.
+Each group is packed on its own:
 
 * a document longer than the largest context first fills whole windows of that size;
 * the rest, or a short document, opens a window of the smallest context size that
@@ -19,8 +20,6 @@ result.
 
 from __future__ import annotations
 
-import functools
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,54 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carlot.llm.encoder import default_tokenizer, encoder, text_slices
 from carlot.sources.tables import read_table
 
 CONTEXTS = (128, 256, 512, 1024)
 STEP_TOKENS = 16_384
 DOCS_PER_GROUP = 2048
-CACHED_PIECES = 400_000
-
-
-class Encoder:
-    """Token ids of texts as little-endian 32-bit integers.
-
-    Byte-level vocabularies split before every space that follows a non-space, and
-    what follows a split does not depend on what precedes it.  So the ids of each
-    blank-separated piece are looked up, and only new pieces go to the tokenizer.
-    Texts with other runs of white space are encoded whole.
-    """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        pieces = []
-        for text in texts:
-            first, *rest = text.split(" ")
-            pieces.append(["\0" + first, *rest])  # only the first piece has no blank before it
-        new = set().union(*pieces) - self.known.keys()
-        odd = {p for p in new if p in ("", "\0") or p[-1].isspace()}
-        new = [p for p in new - odd]
-        self.known.update(zip(new, self._ids([p[1:] if p[0] == "\0" else " " + p for p in new])))
-        whole = [k for k, p in enumerate(pieces) if not odd.isdisjoint(p)] if odd else []
-        spare = dict(zip(whole, self._ids([texts[k] for k in whole])))
-        get = self.known.__getitem__
-        return [spare[k] if k in spare else b"".join(map(get, p)) for k, p in enumerate(pieces)]
-
-
-@functools.lru_cache(maxsize=2)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+CHARS_PER_GROUP = 1 << 23
 
 
 def tokenize(docs: DataFrame, id: str, text: str, tokenizer: str, separator: int = 0) -> DataFrame:
@@ -84,12 +42,11 @@ def tokenize(docs: DataFrame, id: str, text: str, tokenizer: str, separator: int
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(definition), np.array([separator], "<u4").tobytes()
-        width = "<u2" if encode.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        encode, end = encoder(definition), np.array([separator], "<u4").tobytes()
+        width = "<u2" if encode.vocabulary <= 1 << 16 else "<u4"
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                part = batch.slice(k, 256)
-                ids = encode([x or "" for x in part["text"].to_pylist()])
+            for part, texts in text_slices(batch, "text"):
+                ids = encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [part["id"], pa.array([np.frombuffer(x + end, "<u4").astype(width).tobytes() for x in ids],
                                           pa.binary()), pa.array([len(x) // 4 + 1 for x in ids], pa.int64())],
@@ -134,7 +91,8 @@ def pack(docs: DataFrame, id: str, text: str, tokenizer: str, *, contexts: tuple
     little-endian), ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence,
     ``context`` (the window's size) and ``step_id``.
     """
-    groups = max(1, -(-docs.count() // docs_per_group))
+    size = docs.agg(F.count("*").alias("docs"), F.coalesce(F.sum(F.length(text)), F.lit(0)).alias("chars")).first()
+    groups = max(1, -(-size.docs // docs_per_group), -(-size.chars // CHARS_PER_GROUP))
     tokens = tokenize(docs, id, text, tokenizer).withColumn("bin", F.pmod(F.xxhash64("id"), F.lit(groups)))
 
     def run(table: pa.Table) -> pa.Table:
@@ -163,11 +121,6 @@ def pack(docs: DataFrame, id: str, text: str, tokenizer: str, *, contexts: tuple
              "offset bigint, context int, step_id bigint").withColumnRenamed("id", id)
 
 
-def default_tokenizer() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Where every token of every document stands in the packed sequences, with checksums of the ids."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WIDTH = 5
-BLOCK = 1 << 22
+BLOCK = 1 << 18
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1, 2**64, 256, dtype=np.uint64)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from carlot.llm import chat_format, exact_dedup, mixing, near_dedup, packing, sharding, shingles
+from carlot.llm import chat_format, encoder, exact_dedup, mixing, near_dedup, packing, sharding, shingles
 
 
 def lower(text):
@@ -160,7 +160,7 @@ def test_windows_hold_every_token_once():
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of vocabularies")
 def test_packed_ids_equal_direct_tokenization(spark):
     from tokenizers import Tokenizer
-    path = packing.default_tokenizer()
+    path = encoder.default_tokenizer()
     texts = [None, "", " ", "a  b", " lead", "trail ", "x\n y", "x \ny z\u00a0 q", "it's 12 o'clock <|endoftext|> née 漢字 ok",
              "\0a b", "word " * 900]
     direct = Tokenizer.from_file(path)
