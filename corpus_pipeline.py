@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carlot.llm import exact_dedup, mixing, near_dedup, packing, quality_rules
+from carlot.llm import encoder, exact_dedup, mixing, near_dedup, packing, quality_rules
 from carlot.session import scratch_path
 from carlot.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    return packing.pack(docs, "doc_id", "text", packing.default_tokenizer())
+    return packing.pack(docs, "doc_id", "text", encoder.default_tokenizer())
 
 
 STAGES = [
