@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carlot.llm.columns import let, words
+from carlot.llm.storage import stored
 from carlot.sources.tables import read_table
 
 #: What is counted for every mask.
@@ -122,4 +123,4 @@ def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.join(labels.withColumnRenamed("doc_id", "id"), "id", "left").select(
         "id", "part", "mask", "digest", *[F.coalesce((F.col(c) == 1).cast("int"), F.lit(0)).alias(name)
                                           for c, name in (("quality", "good"), ("toxic", "toxic"))])
-    return audit_orders(copies_masked(docs, 1 << 4), "ABCDE")
+    return audit_orders(copies_masked(stored(docs), 1 << 4), "ABCDE")

@@ -2,17 +2,19 @@
 
 Pages of one host share a template.  A few pages of each host are aligned by simple
 tree matching, which finds the largest common top-down part of two element trees
-with the order of children kept.  Aligned nodes with the same text everywhere belong
-to the template; nodes whose text varies are slots.  The wrapper of the host is the
-list of its constant blocks.  Every page of the host keeps all other text, wherever it
-stands: a headline, table or second section may be outside the element with most text.
-
-Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments vary from page to page as well, so elements that say that they are
-one of these, by tag, class, id or role, are never content.
-
-NULL or empty html gives an empty text; a NULL url belongs to the host ``''``.  An empty
-table gives an empty result.
+with the order of children kept.  Aligned blocks with the same text on all of them belong
+to the template, whatever they are called; blocks whose text varies are slots.  The wrapper of
+the host is the list of its constant blocks.  Every page of the host keeps all other text,
+wherever it stands: a headline, table or second section may be outside the element with most text.
+
+Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments may
+vary from page to page as well.  Of the slots, those inside elements that say that they are one of
+these, by tag, class, id or role, are no content.  Names such as ``with-sidebar`` or ``no-comments``
+speak of the page and count for nothing.
+
+NULL or empty html gives an empty text; a NULL url belongs to the host ``''``.  Texts of any length
+and elements nested to any depth are read whole.  A column that is called like the new one is replaced.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 import html as references
 import json
 import re
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from carlot.llm.columns import free_names
+from carlot.llm.storage import sized
 from carlot.sources.tables import read_table
 
 SAMPLES = 8
@@ -47,6 +51,17 @@ _NOT_CONTENT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo comment comments reply replies "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer cookie cookies notice consent popup modal "
     "newsletter subscribe share sharing social related widget contentinfo complementary search form".split())
+#: Parts of names that say what a page has, not what an element is.
+_STATES = frozenset("with without no not has have is hide hidden show".split())
+_ALWAYS_CONTENT = frozenset("html body main article".split())
+
+
+def _may_be_content(tag: str, names: str) -> bool:
+    """Whether neither tag nor names say that an element is something beside the content."""
+    if tag in _ALWAYS_CONTENT or tag in _NOT_CONTENT:
+        return tag in _ALWAYS_CONTENT
+    parts = (set(re.split(r"[^a-z]+", name)) for name in names.split())
+    return all(_NOT_CONTENT_NAMES.isdisjoint(p) or not _STATES.isdisjoint(p) for p in parts)
 
 
 class Node:
@@ -57,11 +72,21 @@ class Node:
     def __init__(self, tag: str, names: str, parent: Node | None):
         self.tag, self.parent, self.parts = tag, parent, []
         self.label = f"{tag}.{names}" if names else tag
-        self.content = tag not in _NOT_CONTENT and _NOT_CONTENT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-
-    @property
-    def children(self) -> list[Node]:
-        return [x for x in self.parts if isinstance(x, Node)]
+        self.content = _may_be_content(tag, names) if names or tag in _NOT_CONTENT else True
+
+    def runs(self) -> list[list[Node]]:
+        """Child blocks in order; neighbours alike that hold no blocks, such as paragraphs, are one run."""
+        found: list[list[Node]] = []
+        leaf_run = False
+        for x in self.parts:
+            if isinstance(x, Node) and x.tag not in _INLINE:
+                leaf = all(isinstance(y, str) or y.tag in _INLINE for y in x.parts)
+                if leaf and found and found[-1][0].label == x.label and leaf_run:
+                    found[-1].append(x)
+                else:
+                    found.append([x])
+                leaf_run = leaf
+        return found
 
 
 def parse(html: str) -> Node:
@@ -99,32 +124,37 @@ def parse(html: str) -> Node:
     return root
 
 
-def blocks(node: Node) -> list[str]:
-    """Texts of the blocks below ``node`` that may be content, white space tidied."""
-    found, current = [], []
+def blocks(root: Node, every: bool = False) -> list[tuple[Node, str]]:
+    """Blocks of text below ``root`` in order, white space tidied, each with the element it stands in.
+
+    Without ``every``, only of elements that may be content.
+    """
+    found, current, inside = [], [], [root]
 
     def end() -> None:
         text = " ".join("".join(current).split())
         current.clear()
         if text:
-            found.append(text)
+            found.append((inside[-1], text))
 
-    stack = [iter([node])]
-    closing: list[bool] = []
+    stack = [iter(root.parts)]
+    closing: list[bool] = [False]
     while stack:
         part = next(stack[-1], None)
         if part is None:
             stack.pop()
-            if closing and closing.pop():
+            if closing.pop():
                 end()
+                inside.pop()
         elif isinstance(part, str):
             current.append(part)
         elif part.tag == "br":
             current.append(" ")
-        elif part.content or part is node:
+        elif every or part.content:
             block = part.tag not in _INLINE
             if block:
                 end()
+                inside.append(part)
             stack.append(iter(part.parts))
             closing.append(block)
         elif part.tag not in _INLINE:
@@ -133,15 +163,15 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
-def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Pairs of nodes in the largest common top-down part of two trees whose roots have equal labels."""
-    one, two = a.children, b.children
-    pairs = [[align(x, y) if x.label == y.label else [] for y in two] for x in one]
+def align(a: Node, b: Node) -> list[tuple[list[Node], list[Node]]]:
+    """Runs of nodes that match in the largest common top-down part of two trees."""
+    one, two = a.runs(), b.runs()
+    pairs = {(i, j): align_runs(x, y) for i, x in enumerate(one) for j, y in enumerate(two) if x[0].label == y[0].label}
     best = [[0] * (len(two) + 1) for _ in range(len(one) + 1)]
     for i in range(len(one)):
         for j in range(len(two)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(pairs[i][j]))
-    found, i, j = [(a, b)], len(one), len(two)
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + len(pairs.get((i, j), ())))
+    found, i, j = [([a], [b])], len(one), len(two)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -149,34 +179,55 @@ def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            found += pairs[i][j]
+            found += pairs[i, j]
     return found
 
 
+def align_runs(x: list[Node], y: list[Node]) -> list[tuple[list[Node], list[Node]]]:
+    """A run that holds blocks is a single node."""
+    return align(x[0], y[0]) if len(x) == len(y) == 1 else [(x, y)]
+
+
 def induce(pages: list[str]) -> dict:
     """The wrapper of a host: ``fixed`` texts of the template."""
     trees, seen = [], set()
     for page in pages:  # copies of a page would make its text look like template
         tree = parse(page)
-        texts = set(blocks(tree))
+        texts = {text for _, text in blocks(tree)}
         if texts and len(texts & seen) * 2 <= len(texts):
             trees.append(tree)
             seen |= texts
-    if not trees:
+    if len(trees) < AGREEING:
         return {"fixed": []}
     first, *others = trees
-    own = {id(n): " ".join(blocks(n)) for n in _content_nodes(first)}
-    same: dict[int, int] = {}
+    same: dict[tuple[int, str], int] = {}
+    own = texts_of(first)
+    before = sys.getrecursionlimit()
+    sys.setrecursionlimit(max(before, 4 * max(map(depth, trees)) + 1000))
     for other in others:
-        for a, b in align(first, other):
-            if own.get(id(a)) and b.content and own[id(a)] == " ".join(blocks(b)):
-                same[id(a)] = same.get(id(a), 0) + 1
-    fixed = {k for k, n in same.items() if n == len(others) and n + 1 >= AGREEING}
-    return {"fixed": sorted({own[k] for k in fixed})}
+        theirs = texts_of(other)
+        for x, y in align(first, other):
+            there = {text for node in y for text in theirs.get(id(node), ())}
+            for place in {(id(node), text) for node in x for text in own.get(id(node), ()) if text in there}:
+                same[place] = same.get(place, 0) + 1
+    sys.setrecursionlimit(before)
+    return {"fixed": sorted({text for (_, text), n in same.items() if n == len(others)})}
+
+
+def texts_of(tree: Node) -> dict[int, list[str]]:
+    """The blocks of text that stand directly in each element."""
+    found: dict[int, list[str]] = {}
+    for node, text in blocks(tree, every=True):
+        found.setdefault(id(node), []).append(text)
+    return found
 
 
-def _content_nodes(node: Node) -> list[Node]:
-    return [node, *[x for c in node.children if c.content for x in _content_nodes(c)]]
+def depth(tree: Node) -> int:
+    """Levels of elements in a tree."""
+    level, found = [tree], 0
+    while level:
+        level, found = [x for node in level for x in node.parts if isinstance(x, Node)], found + 1
+    return found
 
 
 def extract(html: str | None, wrapper: dict | None) -> str:
@@ -184,7 +235,7 @@ def extract(html: str | None, wrapper: dict | None) -> str:
     if not html:
         return ""
     fixed = set(wrapper["fixed"]) if wrapper else set()
-    return " ".join(text for text in blocks(parse(html)) if text not in fixed)
+    return " ".join(text for _, text in blocks(parse(html)) if text not in fixed)
 
 
 def learn_wrappers(pages: DataFrame, id: str, host: str, html: str) -> DataFrame:
@@ -193,7 +244,7 @@ def learn_wrappers(pages: DataFrame, id: str, host: str, html: str) -> DataFrame
     pages = pages.where(F.length(html) > 0).withColumn(draw, F.xxhash64(id))
     chosen = (pages.groupBy(host, F.pmod(draw, F.lit(SAMPLES))).agg(F.min(draw).alias("chosen"))
               .select("chosen").distinct())
-    samples = pages.join(chosen, F.col(draw) == F.col("chosen"), "left_semi").select(
+    samples = pages.join(sized(chosen), F.col(draw) == F.col("chosen"), "left_semi").select(
         F.col(host).alias("host"), F.col(draw).alias("draw"), F.col(html).alias("html"))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -213,7 +264,8 @@ def extract_texts(pages: DataFrame, id: str = "page_id", url: str = "url", html:
     def run(html: pd.Series, wrapper: pd.Series) -> pd.Series:
         known = {w: json.loads(w) for w in wrapper.dropna().unique()}
         return pd.Series([extract(h, known.get(w)) for h, w in zip(html, wrapper)], dtype=object)
-    return (pages.join(wrappers, F.col(host) == F.col(key), "left")
+    # Hosts differ in size, so pages stay where they are as long as the wrappers are small enough to come to them.
+    return (pages.join(sized(wrappers), F.col(host) == F.col(key), "left")
             .withColumn(into, run(F.col(html), F.col(wrapper))).drop(host, key, wrapper))
 
 

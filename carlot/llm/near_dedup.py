@@ -194,11 +194,11 @@ def hub_pairs(members: DataFrame, orders: list[Column], similar: float) -> DataF
     hubs = (members.groupBy("bucket")
             .agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "class", "n")) for o in orders]).alias("hubs"),
                  F.min("class").alias("low"), F.max("class").alias("high"))
-            .where("low <> high").select("bucket", F.explode("hubs").alias("hub")))
-    n, hub_n = F.col("n"), F.col("hub.n")
-    return (members.join(hubs, "bucket")
-            .where((F.col("class") != F.col("hub.class")) & (F.least(n, hub_n) >= F.greatest(n, hub_n) * similar - 1e-6))
-            .select("id", F.col("hub.id").alias("hub")).distinct())
+            .where("low <> high").select("bucket", "hubs"))
+    n = F.col("n")
+    other = F.filter("hubs", lambda hub: (hub["class"] != F.col("class"))
+                     & (F.least(n, hub["n"]) >= F.greatest(n, hub["n"]) * similar - 1e-6))
+    return members.join(hubs, "bucket").select("id", F.explode(F.transform(other, lambda hub: hub["id"])).alias("hub")).distinct()
 
 
 def compare(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:

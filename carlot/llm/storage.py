@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carlot.session import scratch_path
 
@@ -16,3 +17,10 @@ def stored(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "corpus")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sized(table: DataFrame, most: int = 1 << 24) -> DataFrame:
+    """The stored ``table``, marked for broadcast if its rows take at most ``most`` characters as JSON."""
+    table = stored(table)
+    size = table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= most else table

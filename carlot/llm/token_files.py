@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carlot.llm.encoder import default_tokenizer, encoder, text_slices
+from carlot.llm.storage import sized
 from carlot.session import scratch_path
 from carlot.sources.tables import read_table
 
@@ -165,7 +166,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = (files.select("path", F.substring("content", 1, 8 * (HEAD + 1)).alias("head"))
              .mapInArrow(total, "path string, first bigint, n bigint")
              .select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
-    return found.join(sizes, "path").select("id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    return found.join(sized(sizes), "path").select("id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 def encode_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -109,3 +109,27 @@ def test_text_beside_the_largest_element_is_kept():
     html, body = page(9, "<table><tr><td>price</td><td>12</td></tr></table>")
     assert html_text.extract(html, wrapper) == f"Title 9 {body} price 12"
     assert html_text.extract(html, None) == f"Title 9 {body} price 12 Imprint"
+
+
+def test_template_goes_without_telling_names(monkeypatch):
+    monkeypatch.setattr(html_text, "_NOT_CONTENT", frozenset())
+    monkeypatch.setattr(html_text, "_NOT_CONTENT_NAMES", frozenset())
+
+    def page(k):
+        return (f"<div><ul><li>Start</li><li>Contact</li></ul></div><div><p>One {k}</p><p>Two {k}</p><h2>Summary {k}</h2></div>"
+                f"<div>Made in Aarhus <b>since 1999</b></div>")
+    wrapper = html_text.induce([page(k) for k in range(6)])
+    assert html_text.extract(page(9), wrapper) == "One 9 Two 9 Summary 9"
+    assert html_text.extract(page(9), html_text.induce([page(1)] * 8)).startswith("Start Contact One 9")
+
+
+def test_names_that_speak_of_the_page_keep_its_text():
+    html = '<body class="with-sidebar"><article class="post no-comments"><p>Text</p></article><div class="left-sidebar">x</div>'
+    assert html_text.extract(html, None) == "Text"
+
+
+def test_deep_and_long_pages_are_read_whole():
+    deep = [f"{'<div>' * 5000}deep {k}{'</div>' * 5000}<p>Imprint</p>" for k in range(5)]
+    assert html_text.extract(deep[0], html_text.induce(deep)) == "deep 0"
+    long = ["".join(f"<p>{k} {i}</p>" for i in range(10_000)) + "<p>Imprint</p>" for k in range(5)]
+    assert html_text.extract(long[1], html_text.induce(long)) == " ".join(f"1 {i}" for i in range(10_000))
