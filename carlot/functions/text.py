@@ -76,7 +76,7 @@ def parse_price(c) -> Column:
 MEASURE_UNITS = ("km/t", "km/h", "kmh", "kg", "cm")
 # Extra texts removed first from range and tank measures.
 RANGE_UNITS = ("(NEDC)", "(WLTP)", "km")
-TANK_UNITS = ("l",)
+TANK_UNITS = ("l", "L")
 
 
 def parse_int_measure(c, suffix: str = "", pre_remove: Iterable[str] = ()) -> Column:
@@ -97,6 +97,11 @@ def parse_int_measure(c, suffix: str = "", pre_remove: Iterable[str] = ()) -> Co
     return F.when(is_blank_or_dash(c), F.lit(None).cast("int")).otherwise(value)
 
 
+def parse_plain_int(c) -> Column:
+    """Whole part of a number with a decimal point: '29229.0' -> 29229; other text -> NULL."""
+    return _to_decimal(utrim(c)).try_cast("int")
+
+
 # Units removed, in this order, from decimal measures.
 DECIMAL_UNITS = ("kWh", "kwh", "sek.", "sek", "sec")
 

@@ -6,8 +6,8 @@ aggregated on the map side, so a key that holds a large share of all rows
 (a listing re-scraped in every crawl) costs one buffered row per task and
 never gathers its rows in one place, unlike a ``row_number`` window.
 
-Merges return new DataFrames and write nothing.  Callers must write the result to
-another path than the tables it reads.
+Merges return new DataFrames and write nothing.  Columns whose names begin with ``_`` say what
+a merge did with a row; :class:`carlot.sources.store.TableStore` keeps and hides them.
 """
 
 from __future__ import annotations
@@ -62,8 +62,7 @@ def pending_links(links: DataFrame, cars: DataFrame) -> DataFrame:
 @dataclass
 class ImportResult:
     """Outcome of an importer run."""
-    inserted: DataFrame        # new rows in the full listing schema
-    keys: DataFrame            # listing_key, external_id, url, brand, model, price, scraped_at
+    inserted: DataFrame        # new rows in the full listing schema, with _key, _external_id and _scraped_at
     rejected: DataFrame        # raw rows with a reason
     counts: DataFrame          # one row: inserted, repeated_in_batch, already_present, invalid
 
@@ -86,12 +85,10 @@ def import_listings(raw: DataFrame, cars: DataFrame, as_of: Column | None = None
         cars.select(F.explode(F.array("url", "external_id")).alias("__key")).where(F.col("__key").isNotNull()),
         "__key", "left_anti")  # a table may hold the url as id where a listing has none
     new = by_id.unionByName(by_url)
-    keys = new.select(F.col("__key").alias("listing_key"), F.col("__ext").alias("external_id"),
-                      tx.clean_text("url").alias("url"), tx.clean_text("brand").alias("brand"),
-                      tx.clean_text("model").alias("model"), tx.parse_price("price").alias("price"), "scraped_at")
-    inserted = cl.clean_listings(new.drop("__ext", "__key"), as_of)
+    new = new.withColumnsRenamed({"__key": "_key", "__ext": "_external_id"}).withColumn("_scraped_at", F.col("scraped_at"))
+    inserted = cl.clean_listings(new, as_of, keep_raw=["_key", "_external_id", "_scraped_at"])
     counts = _import_counts(marked, first, new)
-    return ImportResult(inserted, keys, rejected, counts)
+    return ImportResult(inserted, rejected, counts)
 
 
 def _import_counts(marked: DataFrame, first: DataFrame, new: DataFrame) -> DataFrame:
@@ -115,14 +112,13 @@ def _last_per_trimmed_id(raw: DataFrame, ties: Sequence[str] = ("crawl_id", "url
 
 @dataclass
 class MergeResult:
-    """A merged table, the per-key changes, and counts."""
+    """A merged table whose ``_`` columns tell what happened to each row, and counts."""
     table: DataFrame
-    changes: DataFrame
     counts: DataFrame
 
 
 def batch_mileage(df: DataFrame) -> Column:
-    return F.coalesce(tx.parse_int_measure(cl._optional(df, "mileage_km_numeric")),
+    return F.coalesce(tx.parse_plain_int(cl._optional(df, "mileage_km_numeric")),
                       tx.parse_int_measure("details_mileage_km", " km"))
 
 
@@ -152,31 +148,9 @@ def upsert_listings(cars: DataFrame, raw: DataFrame, as_of: Column | None = None
             cols.append(F.coalesce(F.col("o.external_id"), F.col("n.__ext")).alias(name))
         else:
             cols.append(F.when(in_new, F.col(f"n.{name}")).otherwise(F.col(f"o.{name}")).alias(name))
-    merged = j.select(*cols, action.alias("action"))
-    untouched = cars.where(F.col("external_id").isNull()).withColumn("action", F.lit("keep"))
-    table = merged.unionByName(untouched)
-    changes = merged.select("external_id", "id", "action", "brand", "model", "price", "mileage")
-    counts = merged.groupBy("action").count()
-    return MergeResult(table.drop("action"), changes, counts)
-
-
-def upsert_changes(cars: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per-key outcome of an upsert: external_id, id, action, brand, model, price, mileage."""
-    src = _last_per_trimmed_id(raw).select(
-        F.col("__ext").alias("external_id"),
-        tx.clean_text("brand").alias("brand"), tx.clean_text("model").alias("model"),
-        tx.parse_price("price").alias("price"), batch_mileage(raw).alias("mileage"))
-    old = cars.where(F.col("external_id").isNotNull()).select("external_id", "id", "brand", "model", "price", "mileage")
-    j = old.alias("o").join(src.alias("n"), "external_id", "full_outer")
-    in_old = F.col("o.external_id").isNotNull()
-    in_new = F.col("n.external_id").isNotNull()
-    action = F.when(in_old & in_new, "update").when(in_old, "keep").otherwise("insert")
-    pick = {c: F.when(in_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")) for c in ("brand", "model", "price", "mileage")}
-    return j.select("external_id",
-                    F.when(in_old, F.col("o.id")).otherwise(
-                        cl.uuid_from_key(F.col("external_id"), "carlot:cars:external_id")).alias("id"),
-                    action.alias("action"),
-                    *[v.alias(k) for k, v in pick.items()])
+    merged = j.select(*cols, action.alias("_action"))
+    untouched = cars.where(F.col("external_id").isNull()).withColumn("_action", F.lit("keep"))
+    return MergeResult(merged.unionByName(untouched), merged.groupBy("_action").count())
 
 
 # --------------------------------------------------------------- backfill
@@ -233,14 +207,12 @@ def backfill_listings(cars: DataFrame, raw: DataFrame, only_null: bool = False)
     for k in BACKFILL_COLUMNS:
         b = F.col(f"__b_{k}")
         new_cols[k] = F.when(hit, F.coalesce(F.col(k), b) if only_null else b).otherwise(F.col(k))
-    merged = j.withColumns(new_cols).withColumn("__hit", hit)
-    table = merged.select(*cl.CARS_COLUMNS)
-    changes = merged.where("__hit").select("id", "external_id", *BACKFILL_COLUMNS)
+    table = j.withColumns(new_cols).withColumn("_updated", hit).select(*cl.CARS_COLUMNS, "_updated")
     found = batch.join(cars.select(F.col("external_id").alias("__bk")), "__bk", "left_semi")
     counts = batch.agg(F.count(F.lit(1)).alias("batch_ids")).withColumn("__k", F.lit(1)).join(
         found.agg(F.count(F.lit(1)).alias("found")).withColumn("__k", F.lit(1)), "__k").select(
         F.col("found").alias("updated_ids"), (F.col("batch_ids") - F.col("found")).alias("not_found"))
-    return MergeResult(table, changes, counts)
+    return MergeResult(table, counts)
 
 
 # ------------------------------------------------------ updates by url
@@ -264,13 +236,15 @@ def update_matched(cars: DataFrame, raw: DataFrame) -> MergeResult:
     hit = F.col("__hit").isNotNull()
     merged = j.withColumns({c: F.when(hit, F.col(f"__b_{c}")).otherwise(F.col(c)).cast(cl.CARS_SCHEMA[c].dataType)
                             for c in URL_UPDATE_COLUMNS})
-    changes = merged.where(hit).select("id", "url", *URL_UPDATE_COLUMNS)
-    return MergeResult(merged.select(*cl.CARS_COLUMNS), changes,
-                       changes.agg(F.count(F.lit(1)).alias("updated")))
+    return MergeResult(merged.select(*cl.CARS_COLUMNS, hit.alias("_updated")),
+                       merged.agg(F.count_if(hit).alias("updated")))
 
 
 def update_changed(cars: DataFrame, raw: DataFrame) -> MergeResult:
-    """Update only matched rows whose typed values differ null-safely; count changed and unchanged."""
+    """Update only matched rows whose typed values differ null-safely.
+
+    ``_changed`` is NULL where the batch has no row.
+    """
     b = url_batch(raw).select("url", *[F.col(c).alias(f"__b_{c}") for c in URL_UPDATE_COLUMNS],
                               F.lit(True).alias("__hit"))
     j = cars.join(b, "url", "left")
@@ -279,13 +253,11 @@ def update_changed(cars: DataFrame, raw: DataFrame) -> MergeResult:
     for c in URL_UPDATE_COLUMNS:
         d = ~F.col(c).cast(cl.CARS_SCHEMA[c].dataType).eqNullSafe(F.col(f"__b_{c}").cast(cl.CARS_SCHEMA[c].dataType))
         differs = d if differs is None else (differs | d)
-    changed = hit & differs
-    merged = j.withColumn("changed", changed).withColumns(
-        {c: F.when(F.col("changed"), F.col(f"__b_{c}")).otherwise(F.col(c)).cast(cl.CARS_SCHEMA[c].dataType)
+    merged = j.withColumn("_changed", F.when(hit, differs)).withColumns(
+        {c: F.when(F.col("_changed"), F.col(f"__b_{c}")).otherwise(F.col(c)).cast(cl.CARS_SCHEMA[c].dataType)
          for c in URL_UPDATE_COLUMNS})
-    changes = merged.where(hit).select("id", "url", "changed", *URL_UPDATE_COLUMNS)
-    counts = changes.agg(F.count_if("changed").alias("changed"), F.count_if(~F.col("changed")).alias("unchanged"))
-    return MergeResult(merged.select(*cl.CARS_COLUMNS), changes, counts)
+    return MergeResult(merged.select(*cl.CARS_COLUMNS, "_changed"), merged.agg(
+        F.count_if("_changed").alias("changed"), F.count_if(~F.col("_changed")).alias("unchanged")))
 
 
 # ----------------------------------------------------------------- images
@@ -302,7 +274,7 @@ def reconcile_image_flags(cars: DataFrame, assets: DataFrame) -> DataFrame:
     Pass 1 (flag true): no path clears flag and path; a path whose file is
     absent clears the flag only.  Pass 2 (flag false or NULL after pass 1,
     external id present): a file ``<id>.jpg`` sets the flag and the path.
-    Adds ``fixed_pass1`` and ``found_pass2``.
+    Adds ``_fixed_pass1`` and ``_found_pass2``.
     """
     names = present_names(assets)
     base = F.substring_index(F.col("image_path"), "/", -1)
@@ -311,7 +283,7 @@ def reconcile_image_flags(cars: DataFrame, assets: DataFrame) -> DataFrame:
     no_path = F.col("image_path").isNull() | (F.col("image_path") == "")
     fixed1 = was_true & (no_path | F.col("__p1").isNull())
     p1 = p1.withColumns({
-        "fixed_pass1": fixed1,
+        "_fixed_pass1": fixed1,
         "image_downloaded": F.when(fixed1, F.lit(False)).otherwise(F.col("image_downloaded")),
         "image_path": F.when(was_true & no_path, F.lit(None).cast("string")).otherwise(F.col("image_path")),
     }).drop("__p1")
@@ -320,7 +292,7 @@ def reconcile_image_flags(cars: DataFrame, assets: DataFrame) -> DataFrame:
     found2 = ~F.coalesce(F.col("image_downloaded"), F.lit(False)) & F.col("external_id").isNotNull() \
         & F.col("__p2").isNotNull()
     return p2.withColumns({
-        "found_pass2": found2,
+        "_found_pass2": found2,
         "image_downloaded": F.when(found2, F.lit(True)).otherwise(F.col("image_downloaded")),
         "image_path": F.when(found2, F.concat(F.lit("images/"), wanted)).otherwise(F.col("image_path")),
     }).drop("__p2")

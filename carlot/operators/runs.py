@@ -56,9 +56,14 @@ def update_scrape_log(logs: DataFrame, stats: DataFrame, completed_at: Column) -
         F.coalesce("images_present", F.lit(0)).cast("int").alias("images_downloaded"))
 
 
-def apply_log_update(logs: DataFrame, updated: DataFrame) -> DataFrame:
-    """The log table with ``updated`` rows replaced by id."""
-    return logs.join(updated.select("id"), "id", "left_anti").unionByName(updated.select(*logs.columns))
+def with_rows_replaced(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` with ``rows`` in place of those with the same id; columns that ``rows`` lack keep their values."""
+    old = table.select("id", *[F.col(c).alias(f"__old_{c}") for c in table.columns if c not in rows.columns])
+    extra = [c for c in rows.columns if c not in table.columns]
+    new = rows.join(old, "id", "left").select(
+        *[(F.col(c) if c in rows.columns else F.col(f"__old_{c}")).cast(table.schema[c].dataType).alias(c)
+          for c in table.columns], *extra)
+    return table.join(rows.select("id"), "id", "left_anti").unionByName(new, allowMissingColumns=True)
 
 
 def record_training_run(runs: DataFrame, registry: DataFrame, dataset_size: int, train_size: int,

@@ -41,6 +41,10 @@ def parse_int(x: str, suffix: str = "", pre: tuple = ()) -> str:
             f"ELSE TRY_CAST(trunc({to_decimal(t)}) AS INTEGER) END)")
 
 
+def parse_plain_int(x: str) -> str:
+    return f"TRY_CAST(trunc({to_decimal(trim(x))}) AS INTEGER)"
+
+
 def parse_decimal(x: str) -> str:
     t = x
     for u in ("kWh", "kwh", "sek.", "sek", "sec"):

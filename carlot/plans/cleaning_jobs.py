@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carlot.operators import cleaning as cl
 from carlot.plans import _sql as q
+from carlot.sources.store import TableStore
 from carlot.sources.tables import read_table
 
 
@@ -76,16 +77,24 @@ def extract_specs(spark: SparkSession, root: str) -> DataFrame:
     return cl.extract_specs(_raw(spark, root, ["details_power_hp_nm", "variant", "details_co2_emission"]))
 
 
-def repair_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """Repaired doors, seats, battery capacity and acceleration of the listing table."""
-    cars = read_table(spark, root, "cars")
-    return cl.repair_ranges(cars).select("id", "doors", "seats", "battery_capacity", "acceleration")
+def repair_ranges(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Repair doors, seats, battery capacity and acceleration of ``cars``; return them for every row."""
+    store = store or TableStore(spark, source=root)
+    return store.replace("cars", cl.repair_ranges(store.read("cars"))).select(
+        "id", "doors", "seats", "battery_capacity", "acceleration")
 
 
-def filter_valid_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Every raw row with the reason it is rejected (NULL when valid)."""
-    raw = _raw(spark, root, ["external_id", "crawl_id", "scraped_at", "url", "brand", "model", "price"])
-    return cl.with_validity(raw).select("external_id", "crawl_id", "scraped_at", "reason")
+def filter_valid_listings(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Write valid raw rows to ``valid_listings`` and the others to ``rejected_listings``.
+
+    Returns every raw row with the reason it is rejected for, NULL when valid.
+    """
+    store = store or TableStore(spark, source=root)
+    marked = cl.with_validity(read_table(spark, root, "raw_listings"))
+    valid = store.replace("valid_listings", marked.where("reason IS NULL").withColumnRenamed("reason", "_reason"))
+    rejected = store.replace("rejected_listings", marked.where("reason IS NOT NULL"))
+    columns = ["external_id", "crawl_id", "scraped_at"]
+    return valid.select(*columns, F.col("_reason").alias("reason")).unionByName(rejected.select(*columns, "reason"))
 
 
 def clean_listings(spark: SparkSession, root: str) -> DataFrame:

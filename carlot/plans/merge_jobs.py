@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carlot.operators import merge as mg
+from carlot.operators import quality
 from carlot.plans import _sql as q
+from carlot.sources.store import TableStore
 from carlot.sources.tables import read_table
 
 
@@ -21,48 +24,90 @@ def pending_links(spark: SparkSession, root: str) -> DataFrame:
     return mg.pending_links(links, read_table(spark, root, "cars", ["external_id"]))
 
 
-def import_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows the importer would insert, one per new listing key."""
-    res = mg.import_listings(read_table(spark, root, "raw_listings"),
-                             read_table(spark, root, "cars", ["external_id", "url"]))
-    return res.keys
-
-
-def upsert_load_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Per-id outcome of the upsert loader: keep, update or insert."""
-    raw = read_table(spark, root, "raw_listings", ["external_id", "scraped_at", "crawl_id", "url", "brand",
-                                                    "model", "price", "mileage_km_numeric", "details_mileage_km"])
-    return mg.upsert_changes(read_table(spark, root, "cars", ["external_id", "id", "brand", "model", "price",
-                                                              "mileage"]), raw)
-
-
-def backfill_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the listing table updated by the 22-column backfill."""
-    return mg.backfill_listings(read_table(spark, root, "cars"), read_table(spark, root, "raw_listings")).changes
-
-
-def update_matched_by_url(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows overwritten from the newest raw row of the same url."""
-    return mg.update_matched(read_table(spark, root, "cars"), read_table(spark, root, "raw_listings")).changes
-
-
-def update_changed_by_url(spark: SparkSession, root: str) -> DataFrame:
-    """Matched listing rows with a flag telling whether their values really changed."""
-    return mg.update_changed(read_table(spark, root, "cars"), read_table(spark, root, "raw_listings")).changes
-
-
-def reconcile_image_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Image flag and path of every listing row after the two reconciliation passes."""
-    out = mg.reconcile_image_flags(
-        read_table(spark, root, "cars", ["id", "external_id", "image_downloaded", "image_path"]),
-        read_table(spark, root, "image_files", ["path"]))
-    return out.select("id", "image_downloaded", "image_path", "fixed_pass1", "found_pass2")
-
-
-def list_missing_images(spark: SparkSession, root: str) -> DataFrame:
-    """Image status of each listing id in the raw batch."""
+def import_listings(spark: SparkSession, root: str, store: TableStore | None = None, dry_run: bool = False) -> DataFrame:
+    """Insert raw rows with a new listing key; return one row per inserted listing.
+
+    New rows are appended to ``cars``, rejected ones with their reason to ``rejected_listings``, and the
+    counts to ``import_counts``.  A dry run writes none of these.
+    """
+    store = store or TableStore(spark, source=root)
+    found = mg.import_listings(read_table(spark, root, "raw_listings"), store.read("cars"))
+    rows = found.inserted
+    if not dry_run:
+        store.append("rejected_listings", found.rejected)
+        store.append("import_counts", found.counts)
+        rows = store.append("cars", rows)
+    return rows.select(F.col("_key").alias("listing_key"), F.col("_external_id").alias("external_id"), "url", "brand",
+                       "model", "price", F.col("_scraped_at").alias("scraped_at"))
+
+
+def upsert_load_listings(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Insert or replace ``cars`` rows by id from the raw batch; return what happened to each id: keep, update or insert.
+
+    ``batch_quality`` gets the batch's missing values per column and ids that repeat an earlier one.
+    """
+    store = store or TableStore(spark, source=root)
+    raw = read_table(spark, root, "raw_listings")
+    cars = store.replace("cars", mg.upsert_listings(store.read("cars"), raw).table,
+                         {k: F.col("_action") == k for k in ("keep", "update", "insert")})
+    store.append("batch_quality", batch_quality(raw))
+    return cars.where(F.col("external_id").isNotNull()).select(
+        "external_id", "id", F.col("_action").alias("action"), "brand", "model", "price", "mileage")
+
+
+def batch_quality(raw: DataFrame) -> DataFrame:
+    """``(measure, rows)``: missing values of each column of a batch, and rows that repeat an earlier id."""
+    missing = quality.missing_report(raw)
+    keys = quality.key_report(raw)
+    return missing.select(F.concat(F.lit("missing "), F.col("column_name")).alias("measure"),
+                          F.col("null_count").cast("long").alias("rows")).unionByName(
+        keys.select(F.lit("repeated ids").alias("measure"), F.col("duplicate_rows").cast("long").alias("rows")))
+
+
+def backfill_listings(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Overwrite 22 columns of ``cars`` from the newest raw row of each id; return the updated rows."""
+    store = store or TableStore(spark, source=root)
+    found = mg.backfill_listings(store.read("cars"), read_table(spark, root, "raw_listings"))
+    cars = store.replace("cars", found.table, {"updated": F.col("_updated")})
+    return cars.where("_updated").select("id", "external_id", *mg.BACKFILL_COLUMNS)
+
+
+def update_matched_by_url(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Overwrite ``cars`` rows from the newest raw row of the same url; return them."""
+    store = store or TableStore(spark, source=root)
+    found = mg.update_matched(store.read("cars"), read_table(spark, root, "raw_listings"))
+    cars = store.replace("cars", found.table, {"updated": F.col("_updated")})
+    return cars.where("_updated").select("id", "url", *mg.URL_UPDATE_COLUMNS)
+
+
+def update_changed_by_url(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Overwrite only those matched ``cars`` rows whose values differ; return all matched rows and whether they did."""
+    store = store or TableStore(spark, source=root)
+    found = mg.update_changed(store.read("cars"), read_table(spark, root, "raw_listings"))
+    cars = store.replace("cars", found.table, {"changed": F.col("_changed"), "unchanged": ~F.col("_changed")})
+    return cars.where("_changed IS NOT NULL").select("id", "url", F.col("_changed").alias("changed"),
+                                                     *mg.URL_UPDATE_COLUMNS)
+
+
+def reconcile_image_flags(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Make image flags and paths of ``cars`` agree with the stored files; return them for every row."""
+    store = store or TableStore(spark, source=root)
+    found = mg.reconcile_image_flags(store.read("cars"), read_table(spark, root, "image_files", ["path"]))
+    no_path = F.col("image_path").isNull()
+    cars = store.replace("cars", found, {
+        "fixed": F.col("_fixed_pass1") & no_path, "missing": F.col("_fixed_pass1") & ~no_path, "found": F.col("_found_pass2")})
+    return cars.select("id", "image_downloaded", "image_path", F.col("_fixed_pass1").alias("fixed_pass1"),
+                       F.col("_found_pass2").alias("found_pass2"))
+
+
+def list_missing_images(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Image status of each listing id in the raw batch; ``images_to_fetch`` gets those without a file."""
+    store = store or TableStore(spark, source=root)
     raw = read_table(spark, root, "raw_listings", ["external_id", "scraped_at", "crawl_id", "url", "image_url"])
-    return mg.missing_images(raw, read_table(spark, root, "image_files", ["path"]))
+    found = store.replace("image_status", mg.missing_images(raw, read_table(spark, root, "image_files", ["path"])),
+                          {k: F.col("status") == k for k in ("no_url", "exists", "fetch")})
+    store.replace("images_to_fetch", found.where("status = 'fetch'").select("external_id", "image_url"))
+    return found
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------
@@ -104,7 +149,7 @@ _LAST_BY_ID = f"""b AS (
 
 UPSERT_LOAD_LISTINGS_SQL = f"""WITH {_LAST_BY_ID},
 n AS (SELECT eid, {q.clean_text('brand')} AS brand, {q.clean_text('model')} AS model, {q.parse_price('price')} AS price,
-        coalesce({q.parse_int('mileage_km_numeric')}, {q.parse_int('details_mileage_km', ' km')}) AS mileage FROM b),
+        coalesce({q.parse_plain_int('mileage_km_numeric')}, {q.parse_int('details_mileage_km', ' km')}) AS mileage FROM b),
 o AS (SELECT * FROM cars WHERE external_id IS NOT NULL)
 SELECT coalesce(o.external_id, n.eid) AS external_id,
   CASE WHEN o.external_id IS NOT NULL THEN o.id ELSE

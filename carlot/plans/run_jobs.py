@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carlot.operators import crawl as cr
 from carlot.operators import features as fe
 from carlot.operators import runs as rn
+from carlot.sources.store import TableStore
 from carlot.sources.tables import read_table
 
 
@@ -21,22 +22,31 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return rn.model_leaderboard(read_table(spark, root, "ml_models", ["name", "r2_score", "mae", "created_at"]))
 
 
-def append_comparison_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per-model test metrics and price-band errors under the newest training run."""
-    return rn.append_comparison_metrics(read_table(spark, root, "model_predictions"),
-                                        read_table(spark, root, "training_runs", ["id", "run_date"]),
-                                        read_table(spark, root, "ml_models", ["name", "id"]))
+def append_comparison_metrics(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Append test metrics and price-band errors of each model under the newest training run; return them.
 
+    A run whose metrics ``model_comparison_metrics`` already has is not appended again.
+    """
+    store = store or TableStore(spark, source=root)
+    runs = store.read("training_runs")
+    newest = rn.newest_row(runs, F.lit(True), ["run_date", "id"]).first()
+    rows = rn.append_comparison_metrics(read_table(spark, root, "model_predictions"), runs.select("id", "run_date"),
+                                        store.read("ml_models").select("name", "id"))
+    return store.append("model_comparison_metrics", rn.with_comparison_ids(rows),
+                        batch=f"run {newest.id}" if newest else None).drop("id")
 
-def register_models(spark: SparkSession, root: str) -> DataFrame:
-    """The registry after upserting the newest run's metrics by model name."""
+
+def register_models(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Write the newest run's metrics to the registry ``ml_models`` by model name; return its rows."""
+    store = store or TableStore(spark, source=root)
     preds = read_table(spark, root, "model_predictions")
     run_time = preds.agg(F.max("run_id")).first()[0]
     runs = read_table(spark, root, "training_runs", ["id", "run_date"]).where(F.col("id") == F.lit(run_time))
     stamp = runs.agg(F.max("run_date")).first()[0]
-    reg = rn.register_models(read_table(spark, root, "ml_models"), preds,
+    reg = rn.register_models(store.read("ml_models"), preds,
                              run_time=F.lit(stamp).cast("timestamp") if stamp is not None else None)
-    return reg.select("name", "action", "mae", "rmse", "r2_score", "mape", "median_ae", "percentile_90_error",
+    reg = store.replace("ml_models", reg.withColumnRenamed("action", "_action"))
+    return reg.select("name", F.col("_action").alias("action"), "mae", "rmse", "r2_score", "mape", "median_ae", "percentile_90_error",
                       "is_active")
 
 
@@ -46,8 +56,9 @@ def _newest_crawl(raw: DataFrame):
     return (row["crawl_id"], row["t"]) if row else (None, None)
 
 
-def update_scrape_log(spark: SparkSession, root: str) -> DataFrame:
-    """The newest open log entry filled with the newest crawl's counts."""
+def update_scrape_log(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Fill the newest open entry of ``scraping_logs`` with the newest crawl's counts; return it."""
+    store = store or TableStore(spark, source=root)
     raw = read_table(spark, root, "raw_listings", ["crawl_id", "external_id", "url", "brand", "model", "price",
                                                     "scraped_at"])
     crawl_id, completed = _newest_crawl(raw)
@@ -55,11 +66,19 @@ def update_scrape_log(spark: SparkSession, root: str) -> DataFrame:
                             read_table(spark, root, "cars", ["external_id"]),
                             read_table(spark, root, "image_files", ["path"])) \
         .where(F.col("crawl_id") == F.lit(crawl_id))
-    return rn.update_scrape_log(read_table(spark, root, "scraping_logs"), stats, F.lit(completed))
+    logs = store.read("scraping_logs")
+    closed = rn.update_scrape_log(logs, stats, F.lit(completed)).withColumn("_closed", F.lit(True))
+    return store.replace("scraping_logs", rn.with_rows_replaced(logs, closed)).where("_closed").drop("_closed")
+
 
+def record_training_run(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Claim the newest pending run of ``training_runs``, then close it with the sizes of the modelling data.
 
-def record_training_run(spark: SparkSession, root: str) -> DataFrame:
-    """Close the newest pending training run with the sizes of the current modelling data."""
+    Returns the closed run.
+    """
+    store = store or TableStore(spark, source=root)
+    runs = store.read("training_runs")
+    store.replace("training_runs", rn.with_rows_replaced(runs, rn.mark_running(runs)))
     cars = read_table(spark, root, "cars", ["id", "price", "brand", "model", "model_year", "year", "mileage"])
     rows = fe.split_train_test(fe.modelling_rows(cars))
     sizes = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).first()
@@ -67,9 +86,11 @@ def record_training_run(spark: SparkSession, root: str) -> DataFrame:
     board = rn.model_leaderboard(registry).orderBy("rank").collect()
     names = [r["name"] for r in board]
     finished = registry.agg(F.max("created_at")).first()[0]
-    return rn.record_training_run(read_table(spark, root, "training_runs"), registry,
-                                  sizes["n"], sizes["n"] - sizes["t"], sizes["t"], 0.0, names,
-                                  names[0] if names else None, F.lit(finished)).drop("notes")
+    closed = rn.record_training_run(runs, registry, sizes["n"], sizes["n"] - sizes["t"], sizes["t"], 0.0, names,
+                                    names[0] if names else None, F.lit(finished),
+                                    note=f"{sizes['n']} rows prepared, {len(names)} models compared")
+    written = store.replace("training_runs", rn.with_rows_replaced(runs, closed.withColumn("_closed", F.lit(True))))
+    return written.where("_closed").select(*[c for c in closed.columns if c != "notes"])
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------

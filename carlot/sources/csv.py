@@ -23,15 +23,13 @@ def export_order(columns: Sequence[str], priority: Sequence[str] = vocab.CSV_PRI
     return first + rest
 
 
-def write_listings_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
-    """Write raw rows as header CSV in export order; an empty input writes nothing.
+def write_listings_csv(df: DataFrame, path: str) -> bool:
+    """Write raw rows as header CSV in export order to a new folder; an empty input writes nothing.
 
-    Returns the number of rows written.  Values are written as text; the
-    emptiness check is a one-row probe, not a count.
+    Returns whether there was anything to write.
     """
-    if df.limit(1).count() == 0:
-        return 0
+    if df.isEmpty():
+        return False
     ordered = df.select(*[df[c].cast("string").alias(c) for c in export_order(df.columns)])
-    (ordered.write.mode(mode).option("header", True).option("escape", '"').option("quoteAll", True)
-     .csv(path))
-    return df.sparkSession.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+    ordered.write.option("header", True).option("escape", '"').option("quoteAll", True).csv(path)
+    return True

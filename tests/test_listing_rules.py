@@ -57,5 +57,5 @@ def test_import_knows_urls_stored_as_ids(spark, sf001):
     row = raw.withColumns({"external_id": F.lit(None).cast("string"), "url": F.lit("https://x.test/1"), "brand": F.lit("B"),
                            "model": F.lit("M"), "price": F.lit("1.000 kr.")})
     stored = cleaning.clean_listings(row).withColumns({"external_id": F.col("url"), "url": F.lit("other")})
-    assert merge.import_listings(row, stored).keys.count() == 0
-    assert merge.import_listings(row, spark.createDataFrame([], CARS_SCHEMA)).keys.count() == 1
+    assert merge.import_listings(row, stored).inserted.count() == 0
+    assert merge.import_listings(row, spark.createDataFrame([], CARS_SCHEMA)).inserted.count() == 1
