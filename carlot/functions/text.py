@@ -19,6 +19,8 @@ from carlot import vocab
 # separator categories (no-break space, thin spaces, line separators, ...).
 WS_CLASS = r"[\s\x{0B}\x{85}\p{Z}]"
 _TRIM_RE = rf"^{WS_CLASS}+|{WS_CLASS}+$"
+# The same, or a whole text that only says 'nan'.
+_MISSING_OR_ENDS_RE = rf"^{WS_CLASS}*[nN][aA][nN]{WS_CLASS}*$|{_TRIM_RE}"
 # A plain decimal number as Python's float() reads it, without exponents,
 # infinities or NaN.
 DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -35,14 +37,12 @@ def utrim(c) -> Column:
 
 def clean_text(c) -> Column:
     """Trimmed text; '' and 'nan' in any case become NULL, '-' is kept."""
-    t = utrim(c)
-    return F.when((t == "") | (F.lower(t) == "nan"), F.lit(None).cast("string")).otherwise(t)
+    return F.nullif(F.regexp_replace(col_(c), _MISSING_OR_ENDS_RE, ""), F.lit(""))
 
 
 def trimmed_or_null(c) -> Column:
     """Trimmed text, NULL when nothing is left."""
-    t = utrim(c)
-    return F.when(t != "", t)
+    return F.nullif(utrim(c), F.lit(""))
 
 
 def is_blank_or_dash(c) -> Column:
@@ -59,7 +59,7 @@ def _replace_all(c: Column, parts: Iterable[str]) -> Column:
 
 def _to_decimal(text: Column) -> Column:
     """Double value of a plain decimal text, else NULL."""
-    return F.when(text.rlike(DECIMAL_RE), text.try_cast("double"))
+    return F.regexp_extract(text, DECIMAL_RE, 0).try_cast("double")
 
 
 def parse_price(c) -> Column:

@@ -260,6 +260,37 @@ def update_changed(cars: DataFrame, raw: DataFrame) -> MergeResult:
         F.count_if("_changed").alias("changed"), F.count_if(~F.col("_changed")).alias("unchanged")))
 
 
+#: What a table keeps about a listing when a batch changes it.
+OWN_COLUMNS = ("id", "url", "external_id", "created_at", "updated_at", "image_path", "image_downloaded")
+
+
+def load_by_url(cars: DataFrame, batch: DataFrame) -> DataFrame:
+    """``cars`` with a cleaned batch of one row per url: new urls added, known ones updated where a value differs.
+
+    Listings keep their ids, creation times and images.  ``_action`` is insert, update or keep, and NULL where
+    the batch has no row.
+    """
+    columns = [c for c in cl.CARS_COLUMNS if c not in OWN_COLUMNS]
+    new = batch.select(F.col("url").alias("__url"), F.struct(*columns).alias("__new"), F.struct("updated_at").alias("__at"))
+    differs = ~F.forall(F.array(*[F.col(c).eqNullSafe(F.col(f"__new.{c}")) for c in columns]), lambda same: same)
+    known = cars.join(new, F.col("url") == F.col("__url"), "left").withColumn(
+        "_action", F.when(F.col("__url").isNotNull(), F.when(differs, "update").otherwise("keep")))
+    changed = F.col("_action") == "update"
+    known = known.select(*[
+        F.when(changed, F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c) if c in columns
+        else F.when(changed, F.col("__at.updated_at")).otherwise(F.col(c)).alias(c) if c == "updated_at" else F.col(c)
+        for c in cl.CARS_COLUMNS], "_action")
+    added = batch.join(cars.select("url"), "url", "left_anti").withColumn("_action", F.lit("insert"))
+    return known.unionByName(added)
+
+
+def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """All rows of all batches under the union of their columns, NULL where a batch lacks one."""
+    for batch in others:
+        first = first.unionByName(batch, allowMissingColumns=True)
+    return first
+
+
 # ----------------------------------------------------------------- images
 
 def present_names(assets: DataFrame, path: str = "path") -> DataFrame:
