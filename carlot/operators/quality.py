@@ -2,15 +2,14 @@
 
 Each report is one aggregation pass (map-side partial aggregates, then a
 small final merge), followed by an ``unpivot`` of the one-row result.
-Exact quantiles first count rows per distinct value, so the final buffer
-holds distinct values, not rows.
+Exact quantiles order the distinct values in slices; no buffer holds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,18 +112,49 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+#: Slices of a group's values that are ordered apart from each other.
+SLICES = 32
+
+
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
                     value: str = "value", prefix: str = "q") -> DataFrame:
     """Exact quantiles (linear interpolation between closest ranks) per group.
 
-    Rows are first counted per (group, value), and ``percentile`` then weighs
-    each distinct value by its count: the aggregation buffer grows with the
-    number of distinct values of a group, not with its rows.
+    No buffer grows with the rows.  A sketch of fixed size cuts the distinct values of each group into slices.
+    Counts per slice say at which rank each begins, and a running sum inside the slices gives every value its
+    ranks, so the values at the ranks that the quantiles need can be picked.  NULL values count for nothing.
     """
-    counted = long.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("__n"))
-    qs = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]), F.col("__n"))
-    return counted.groupBy(*group_cols).agg(qs.alias("__q")).select(
-        *group_cols, *[F.col("__q")[i].alias(f"{prefix}{i}") for i in range(len(probs))])
+    groups = [f"__g{i}" for i in range(len(group_cols))]
+    counted = long.where(F.col(value).isNotNull()).groupBy(
+        *[F.col(c).alias(g) for c, g in zip(group_cols, groups)], F.col(value).alias("__v")).agg(F.count("*").alias("__n"))
+
+    def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``rows`` joined with ``table`` on ``keys``, of which NULL is a value."""
+        other = table.withColumnsRenamed({k: f"{k}_" for k in keys})
+        same = [rows[k].eqNullSafe(other[f"{k}_"]) for k in keys] or [F.lit(True)]
+        return rows.join(other, same).drop(*[f"{k}_" for k in keys])
+
+    cuts = counted.groupBy(*groups).agg(
+        F.percentile_approx("__v", [k / SLICES for k in range(1, SLICES)], 1000).alias("__cuts"), F.sum("__n").alias("__total"))
+    sliced = attach(counted, cuts, groups).withColumn(
+        "__slice", F.size(F.filter("__cuts", lambda cut: cut < F.col("__v")))).drop("__cuts")
+    earlier = Window.partitionBy(*groups).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sliced.groupBy(*groups, "__slice").agg(F.sum("__n").alias("__size")).select(
+        *groups, "__slice", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__start"))
+    end = F.col("__start") + F.sum("__n").over(Window.partitionBy(*groups, "__slice").orderBy("__v"))
+    ranked = attach(sliced, starts, [*groups, "__slice"]).withColumn("__end", end)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("__end") - F.col("__n") <= rank) & (rank < F.col("__end")), F.col("__v")))
+    places = [F.lit(float(p)) * (F.col("__total") - 1) for p in probs]
+    found = ranked.groupBy(*groups, "__total").agg(
+        *[at(F.floor(x)).alias(f"__low{i}") for i, x in enumerate(places)],
+        *[at(F.ceil(x)).alias(f"__high{i}") for i, x in enumerate(places)])
+    return found.select(
+        *[F.col(g).alias(c) for c, g in zip(group_cols, groups)],
+        *[F.when(F.col(f"__low{i}") == F.col(f"__high{i}"), F.col(f"__low{i}").cast("double")).otherwise(
+            (F.ceil(x) - x) * F.col(f"__low{i}") + (x - F.floor(x)) * F.col(f"__high{i}")).alias(f"{prefix}{i}")
+          for i, x in enumerate(places)])
 
 
 DESCRIBE_COLUMNS = ("price", "new_price", "model_year", "year", "mileage", "horsepower", "torque_nm",
