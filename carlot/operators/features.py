@@ -204,7 +204,7 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict:
     """Exact medians of ``columns`` (NULL and NaN ignored), computed in one job."""
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value").where(F.col("value").isNotNull() & ~F.isnan("value"))
-    rows = exact_quantiles(long, ["column_name"], [0.5]).collect()
+    rows = exact_quantiles(long, ["column_name"], [0.5], few_groups=True).collect()
     found = {r["column_name"]: r["q0"] for r in rows}
     return {c: found.get(c) for c in columns}
 
@@ -354,7 +354,7 @@ def fit_features(train: DataFrame, as_of_year: int = 2026, smoothing: float = 20
 
 def _quartiles(df: DataFrame, columns: Sequence[str]) -> dict:
     long = df.select(*columns).unpivot([], list(columns), "column_name", "value")
-    rows = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75]).collect()
+    rows = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75], few_groups=True).collect()
     return {r["column_name"]: (r["q0"], r["q1"], r["q2"]) for r in rows}
 
 
@@ -433,7 +433,7 @@ def one_hot_long(df: DataFrame, levels: dict, key: str = "id") -> DataFrame:
 def robust_scale_table(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     long = train.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value").where(F.col("value").isNotNull() & ~F.isnan("value"))
-    q = exact_quantiles(long, ["column_name"], [0.5, 0.25, 0.75])
+    q = exact_quantiles(long, ["column_name"], [0.5, 0.25, 0.75], few_groups=True)
     iqr = F.col("q2") - F.col("q1")
     return q.select("column_name", F.col("q0").alias("center"), F.col("q1").alias("q1"), F.col("q2").alias("q3"),
                     F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("scale"))

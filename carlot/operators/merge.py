@@ -92,14 +92,13 @@ def import_listings(raw: DataFrame, cars: DataFrame, as_of: Column | None = None
 
 
 def _import_counts(marked: DataFrame, first: DataFrame, new: DataFrame) -> DataFrame:
-    a = marked.agg(F.count_if(F.col("reason").isNull()).alias("valid"),
-                   F.count_if(F.col("reason").isNotNull()).alias("invalid"))
-    b = first.agg(F.count(F.lit(1)).alias("candidates"))
-    c = new.agg(F.count(F.lit(1)).alias("inserted"))
-    one = a.withColumn("__k", F.lit(1)).join(b.withColumn("__k", F.lit(1)), "__k") \
-        .join(c.withColumn("__k", F.lit(1)), "__k")
-    return one.select("inserted", (F.col("valid") - F.col("candidates")).alias("repeated_in_batch"),
-                      (F.col("candidates") - F.col("inserted")).alias("already_present"), "invalid")
+    """One row of counts; only keys are read for it."""
+    rows = marked.agg(F.count_if(F.col("reason").isNull()).alias("valid"), F.count_if(F.col("reason").isNotNull()).alias("invalid"))
+    keys = first.select("__key").join(new.select(F.col("_key").alias("__key"), F.lit(True).alias("new")), "__key", "left")
+    keys = keys.agg(F.count("*").alias("candidates"), F.count("new").alias("inserted"))
+    return rows.join(F.broadcast(keys), F.lit(True)).select(
+        "inserted", (F.col("valid") - F.col("candidates")).alias("repeated_in_batch"),
+        (F.col("candidates") - F.col("inserted")).alias("already_present"), "invalid")
 
 
 # ----------------------------------------------------------------- upsert

@@ -2,7 +2,7 @@
 
 Each report is one aggregation pass (map-side partial aggregates, then a
 small final merge), followed by an ``unpivot`` of the one-row result.
-Exact quantiles order the distinct values in slices; no buffer holds them all.
+Exact quantiles order only the values around the ranks they need; no buffer holds them all.
 """
 
 from __future__ import annotations
@@ -112,47 +112,47 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-#: Slices of a group's values that are ordered apart from each other.
-SLICES = 32
+def value_slice(value: Column) -> Column:
+    """A whole number that never falls as the value rises, and grows with its logarithm."""
+    return (F.signum(value) * F.floor(32 * F.log1p(F.abs(value)))).cast("int")
 
 
 def exact_quantiles(long: DataFrame, group_cols: Sequence[str], probs: Sequence[float],
-                    value: str = "value", prefix: str = "q") -> DataFrame:
+                    value: str = "value", prefix: str = "q", few_groups: bool = False) -> DataFrame:
     """Exact quantiles (linear interpolation between closest ranks) per group.
 
-    No buffer grows with the rows.  A sketch of fixed size cuts the distinct values of each group into slices.
-    Counts per slice say at which rank each begins, and a running sum inside the slices gives every value its
-    ranks, so the values at the ranks that the quantiles need can be picked.  NULL values count for nothing.
+    No buffer grows with the rows.  A first pass counts the values in slices of the number line and so finds the
+    slices that hold the ranks the quantiles need.  A second pass orders the distinct values of these slices only,
+    with a running count.  NULL values count for nothing.  ``few_groups`` says that the number of groups has a
+    fixed bound, such as the columns of a table; the wanted slices then come to the rows, not the rows to them.
     """
     groups = [f"__g{i}" for i in range(len(group_cols))]
-    counted = long.where(F.col(value).isNotNull()).groupBy(
-        *[F.col(c).alias(g) for c, g in zip(group_cols, groups)], F.col(value).alias("__v")).agg(F.count("*").alias("__n"))
-
-    def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``rows`` joined with ``table`` on ``keys``, of which NULL is a value."""
-        other = table.withColumnsRenamed({k: f"{k}_" for k in keys})
-        same = [rows[k].eqNullSafe(other[f"{k}_"]) for k in keys] or [F.lit(True)]
-        return rows.join(other, same).drop(*[f"{k}_" for k in keys])
-
-    cuts = counted.groupBy(*groups).agg(
-        F.percentile_approx("__v", [k / SLICES for k in range(1, SLICES)], 1000).alias("__cuts"), F.sum("__n").alias("__total"))
-    sliced = attach(counted, cuts, groups).withColumn(
-        "__slice", F.size(F.filter("__cuts", lambda cut: cut < F.col("__v")))).drop("__cuts")
-    earlier = Window.partitionBy(*groups).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sliced.groupBy(*groups, "__slice").agg(F.sum("__n").alias("__size")).select(
-        *groups, "__slice", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__start"))
-    end = F.col("__start") + F.sum("__n").over(Window.partitionBy(*groups, "__slice").orderBy("__v"))
-    ranked = attach(sliced, starts, [*groups, "__slice"]).withColumn("__end", end)
+    rows = long.where(F.col(value).isNotNull()).select(
+        *[F.col(c).alias(g) for c, g in zip(group_cols, groups)], F.col(value).cast("double").alias("__v"),
+        value_slice(F.col(value).cast("double")).alias("__slice"))
+
+    so_far = Window.partitionBy(*groups).orderBy("__slice")
+    slices = rows.groupBy(*groups, "__slice").agg(F.count("*").alias("__size")).withColumns({
+        "__start": F.sum("__size").over(so_far) - F.col("__size"), "__total": F.sum("__size").over(Window.partitionBy(*groups))})
+    places = [F.lit(float(p)) * (F.col("__total") - 1) for p in probs]
+    wanted = F.lit(False)
+    for rank in [f(x) for x in places for f in (F.floor, F.ceil)]:
+        wanted = wanted | ((F.col("__start") <= rank) & (rank < F.col("__start") + F.col("__size")))
+    keys = [*groups, "__slice"]
+    slices = slices.where(wanted).drop("__size").withColumnsRenamed({k: f"{k}_" for k in keys})
+    same = [rows[k].eqNullSafe(slices[f"{k}_"]) for k in keys]
+    counted = rows.join(F.broadcast(slices) if few_groups else slices, same).groupBy(
+        *keys, "__start", "__total", "__v").agg(F.count("*").alias("__n"))
+    ranked = counted.withColumn("__end", F.col("__start") + F.sum("__n").over(Window.partitionBy(*keys).orderBy("__v")))
 
     def at(rank: Column) -> Column:
         return F.max(F.when((F.col("__end") - F.col("__n") <= rank) & (rank < F.col("__end")), F.col("__v")))
-    places = [F.lit(float(p)) * (F.col("__total") - 1) for p in probs]
     found = ranked.groupBy(*groups, "__total").agg(
         *[at(F.floor(x)).alias(f"__low{i}") for i, x in enumerate(places)],
         *[at(F.ceil(x)).alias(f"__high{i}") for i, x in enumerate(places)])
     return found.select(
         *[F.col(g).alias(c) for c, g in zip(group_cols, groups)],
-        *[F.when(F.col(f"__low{i}") == F.col(f"__high{i}"), F.col(f"__low{i}").cast("double")).otherwise(
+        *[F.when(F.col(f"__low{i}") == F.col(f"__high{i}"), F.col(f"__low{i}")).otherwise(
             (F.ceil(x) - x) * F.col(f"__low{i}") + (x - F.floor(x)) * F.col(f"__high{i}")).alias(f"{prefix}{i}")
           for i, x in enumerate(places)])
 
@@ -167,7 +167,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMNS) -
     moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75])
+    quart = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75], few_groups=True)
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)],
                                             "column_name string, __pos int")
     out = names.join(moments, "column_name", "left").join(quart, "column_name", "left")
