@@ -9,6 +9,8 @@ import os
 import numpy as np
 import pyarrow as pa
 
+from carlot.llm.shingles import chunks
+
 CACHED_PIECES = 200_000
 #: Stands between pieces that are encoded together.
 BREAK = "\x02"
@@ -29,9 +31,10 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        self.vocabulary = Tokenizer.from_str(definition).get_vocab_size()
+        parsed = json.loads(definition)
+        self.vocabulary = 1 + max([*parsed["model"]["vocab"].values(), *[x["id"] for x in parsed["added_tokens"]]])
         # Names of special tokens are ordinary text; the only special token is the mark between pieces.
-        self.tokenizer = Tokenizer.from_str(json.dumps(json.loads(definition) | {"added_tokens": []}))
+        self.tokenizer = Tokenizer.from_str(json.dumps(parsed | {"added_tokens": []}))
         self.tokenizer.add_special_tokens([BREAK])
         self.mark = self.tokenizer.token_to_id(BREAK)
         self.known: dict[str, bytes] = {}
@@ -88,12 +91,6 @@ def default_tokenizer() -> str:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20):
-    """Slices of the batch with about ``most`` characters of text, at least one row each, and their texts."""
-    done, texts = 0, batch[column].to_pylist()
-    while done < len(texts):
-        stop, size = done, 0
-        while stop < len(texts) and (stop == done or size + len(texts[stop] or "") <= most):
-            size += len(texts[stop] or "")
-            stop += 1
-        yield batch.slice(done, stop - done), [x or "" for x in texts[done:stop]]
-        done = stop
+    """Slices of the batch with about ``most`` bytes of text, at least one row each, and their texts."""
+    for part in chunks(batch, column, most):
+        yield part, [x or "" for x in part[column].to_pylist()]
