@@ -3,24 +3,24 @@
 Row-wise features are native column expressions.  Fitted statistics
 (medians, target encodings, category levels, scaling constants) are small
 aggregates computed on training rows only and kept in a
-:class:`FeatureState`, which serialises to JSON with a saved model.  Applying
-the state is a projection plus joins to small encoding tables, so scoring a
-table of any size is one narrow stage.
+:class:`FeatureState`, which is stored with a saved model.  Encodings have a row
+per brand and model and stay a stored table.  Applying the state is a projection
+plus joins to that table.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlot import vocab
 from carlot.functions import text as tx
 from carlot.operators.quality import exact_quantiles
+from carlot.session import scratch_path
 
 # ---------------------------------------------------------------- row filters
 
@@ -235,7 +235,7 @@ class FeatureState:
     impute_medians: dict = field(default_factory=dict)
     global_mean: float = 0.0
     smoothing: float = 20.0
-    target_encodings: dict = field(default_factory=dict)   # column -> [[value, encoding], ...]
+    encodings: str = ""                                    # stored table (column_name, value, n, encoding)
     levels: dict = field(default_factory=dict)             # column -> kept one-hot levels
     fill_medians: dict = field(default_factory=dict)       # feature -> median for left-over NULLs
     center: dict = field(default_factory=dict)
@@ -243,13 +243,6 @@ class FeatureState:
     feature_names: list = field(default_factory=list)
     include_depreciation: bool = False
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
-
-    @classmethod
-    def from_json(cls, text: str) -> "FeatureState":
-        return cls(**json.loads(text))
-
 
 def engineer(df: DataFrame, as_of_year: int, hp_median, impute_medians: dict) -> DataFrame:
     """All row-wise features of the default profile."""
@@ -283,11 +276,10 @@ def category_levels(train: DataFrame, columns: Sequence[str]) -> dict:
     return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
 
 
-def _lookup_join(df: DataFrame, table: list, column: str, out: str, default: float) -> DataFrame:
-    """Null-safe left join of a small fitted (value, encoding) table."""
-    rows = pd.DataFrame({"__v": [v for v, _ in table], out: [float(e) for _, e in table]})
-    small = df.sparkSession.createDataFrame(rows.astype({"__v": object}), f"__v string, {out} double")
-    joined = df.join(small, df[column].cast("string").eqNullSafe(small["__v"]), "left").drop("__v")
+def _lookup_join(df: DataFrame, table: DataFrame, column: str, out: str, default: float) -> DataFrame:
+    """Null-safe left join of a fitted (value, encoding) table; Spark broadcasts it if it is small."""
+    found = table.select(F.col("value").alias("__v"), F.col("encoding").alias(out))
+    joined = df.join(found, df[column].cast("string").eqNullSafe(found["__v"]), "left").drop("__v")
     return joined.withColumn(out, F.coalesce(F.col(out), F.lit(default)))
 
 
@@ -323,13 +315,13 @@ def fit_features(train: DataFrame, as_of_year: int = 2026, smoothing: float = 20
         hp_median = medians.pop("horsepower")
         feats = engineer(train, as_of_year, hp_median, medians).persist()
         g = feats.agg(F.avg("price")).first()[0]
-        encodings = {c: [] for c in TARGET_ENCODED}
-        parts = [target_encoding_table(feats, c, smoothing, g).withColumn("__c", F.lit(c)) for c in TARGET_ENCODED]
-        for r in parts[0].unionByName(parts[1]).collect():
-            encodings[r["__c"]].append([r["value"], r["encoding"]])
+        encodings = scratch_path(train.sparkSession, "encodings")
+        parts = [target_encoding_table(feats, c, smoothing, g).select(F.lit(c).alias("column_name"), "*")
+                 for c in TARGET_ENCODED]
+        reduce(DataFrame.unionByName, parts).write.parquet(encodings)
         levels = {c: v[1:] for c, v in category_levels(feats, ONE_HOT).items()}
         state = FeatureState(as_of_year=as_of_year, hp_median=hp_median, impute_medians=medians,
-                             global_mean=g, smoothing=smoothing, target_encodings=encodings, levels=levels,
+                             global_mean=g, smoothing=smoothing, encodings=encodings, levels=levels,
                              include_depreciation=include_depreciation)
         numeric = list(NUMERIC_FEATURES)
         if include_depreciation:
@@ -360,8 +352,9 @@ def _quartiles(df: DataFrame, columns: Sequence[str]) -> dict:
 
 def _raw_matrix(feats: DataFrame, state: FeatureState) -> DataFrame:
     df = feats
+    encodings = feats.sparkSession.read.parquet(state.encodings)
     for c in TARGET_ENCODED:
-        df = _lookup_join(df, state.target_encodings[c], c, f"{c}_encoded", state.global_mean)
+        df = _lookup_join(df, encodings.where(F.col("column_name") == c), c, f"{c}_encoded", state.global_mean)
     onehot = {name: (F.col(c) == F.lit(lvl)).cast("int") for (c, lvl), name in level_columns(state.levels).items()}
     if onehot:
         df = df.withColumns(onehot)
@@ -444,7 +437,3 @@ def standard_scale_table(train: DataFrame, columns: Sequence[str]) -> DataFrame:
         [], list(columns), "column_name", "value").where(F.col("value").isNotNull())
     agg = long.groupBy("column_name").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
     return agg.withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

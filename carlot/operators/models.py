@@ -143,41 +143,48 @@ def solve_elastic_net(m: Moments, alpha: float, l1_ratio: float, start: np.ndarr
     return LinearFit(beta, float(my - mx @ beta), {"alpha": alpha, "l1_ratio": l1_ratio})
 
 
-def elastic_net_path(m: Moments, alphas: Sequence[float], l1_ratio: float, tol: float = 1e-8,
-                     max_iter: int = 20000) -> list[LinearFit]:
+def elastic_net_path(m: Moments, alphas: Sequence[float], l1_ratio: float, tol: float = 1e-5,
+                     max_iter: int = 50000) -> list[LinearFit]:
     """Elastic-net fits for every ``alpha`` at once by accelerated proximal gradient.
 
     All penalties are iterated together as the columns of one p×K matrix, so
     an iteration is one small matrix product; momentum restarts per column
     when it stops helping.  Same objective as :func:`solve_elastic_net`.
+
+    Features are brought to unit spread while solving, with penalties to match.
+    At a minimum the slope of the squared error equals the L1 penalty for
+    coefficients in use and stays below it for the others.  Steps end when no
+    slope misses this by more than ``tol`` times the largest slope at zero;
+    ArithmeticError is raised if that takes more than ``max_iter`` steps.
     """
     mx, my, sxx, sxy = _centered(m)
-    n = m.n
     a = np.asarray(alphas, dtype=float)
-    l1, l2 = a * l1_ratio, a * (1 - l1_ratio)
-    s = sxx / n
-    c = (sxy / n)[:, None]
-    lip = float(np.linalg.eigvalsh(s).max()) + l2
-    step = 1.0 / np.maximum(lip, 1e-300)
-    k = len(a)
-    x = np.zeros((len(mx), k))
-    y, t = x.copy(), np.ones(k)
-    for _ in range(max_iter):
-        grad = s @ y - c + l2 * y
-        z = y - step * grad
+    spread = np.sqrt(np.maximum(np.diag(sxx) / m.n, 0.0))
+    spread[spread <= 1e-12 * np.maximum(np.abs(mx), 1.0)] = 1.0
+    s = sxx / m.n / np.outer(spread, spread)
+    c = (sxy / m.n / spread)[:, None]
+    l1 = a * l1_ratio / spread[:, None]
+    l2 = a * (1 - l1_ratio) / spread[:, None] ** 2
+    step = 1.0 / np.maximum(float(np.linalg.eigvalsh(s).max()) + l2.max(axis=0), 1e-300)
+    x = np.zeros((len(mx), len(a)))
+    y, t = x.copy(), np.ones(len(a))
+    for i in range(max_iter):
+        if i % 50 == 0:
+            slope = c - s @ x - l2 * x
+            miss = np.where(x != 0, np.abs(slope - l1 * np.sign(x)), np.abs(slope) - l1)
+            if np.max(miss, initial=0.0) <= tol * np.max(np.abs(c), initial=0.0):
+                break
+        z = y - step * (s @ y - c + l2 * y)
         x_new = np.sign(z) * np.maximum(np.abs(z) - step * l1, 0.0)
         restart = np.einsum("ij,ij->j", y - x_new, x_new - x) > 0
-        t_new = (1 + np.sqrt(1 + 4 * t * t)) / 2
-        t_new[restart] = 1.0
-        mom = ((t - 1) / t_new)
-        mom[restart] = 0.0
-        y = x_new + mom * (x_new - x)
-        change = np.max(np.abs(x_new - x), axis=0) / np.maximum(np.max(np.abs(x_new), axis=0), 1e-12)
+        t_new = np.where(restart, 1.0, (1 + np.sqrt(1 + 4 * t * t)) / 2)
+        y = x_new + np.where(restart, 0.0, (t - 1) / t_new) * (x_new - x)
         x, t = x_new, t_new
-        if np.all(change < tol):
-            break
-    return [LinearFit(x[:, i].copy(), float(my - mx @ x[:, i]), {"alpha": float(a[i]), "l1_ratio": l1_ratio})
-            for i in range(k)]
+    else:
+        raise ArithmeticError(f"no minimum found in {max_iter} steps")
+    x = x / spread[:, None]
+    return [LinearFit(x[:, i].copy(), float(my - mx @ x[:, i]), {"alpha": float(al), "l1_ratio": l1_ratio})
+            for i, al in enumerate(a)]
 
 
 def cv_elastic_net(folds: dict[int, Moments], alphas: Sequence[float], l1_ratios: Sequence[float]) -> SearchResult:
@@ -250,10 +257,6 @@ def ridge_solver(m, params, _start):
     return solve_ridge(m, params["alpha"])
 
 
-def enet_solver(m, params, start):
-    return solve_elastic_net(m, params["alpha"], params.get("l1_ratio", 1.0), start)
-
-
 # ------------------------------------------------------------ trees
 
 def fit_random_forest(train: DataFrame, features_col: str = "features", label: str = "price",

@@ -68,3 +68,10 @@ def test_cv_prediction_column_equals_numpy(planted, spark):
     res = md.cv_search(folds, md.ridge_candidates(md.logspace(-2, 4, 20)), md.ridge_solver)
     got = np.array([r[0] for r in df.orderBy("id").select(res.fit.predict_column(cols)).collect()])
     np.testing.assert_allclose(got, res.fit.intercept + x @ res.fit.coef, rtol=1e-9)
+
+
+def test_unsolved_lasso_is_an_error(planted):
+    df, _, _, cols = planted
+    m = md.fold_moments(df, cols, "y")[0]
+    with pytest.raises(ArithmeticError):
+        md.elastic_net_path(m, [0.01], 1.0, max_iter=2)
