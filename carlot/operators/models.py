@@ -8,7 +8,7 @@ driver, where every penalty of a search grid is solved on a p×p system, so a
 grid of 750 fits reads the data once.  Predictions are a native linear
 expression over the feature columns.
 
-Tree models use MLlib's distributed random forest and gradient-boosted trees.
+Random forests are those of :mod:`carlot.operators.forest`; boosted trees are MLlib's.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carlot.operators.forest import Forest, fit_forest
+
 # ------------------------------------------------------- sufficient stats
 
 @dataclass
@@ -259,14 +261,11 @@ def ridge_solver(m, params, _start):
 
 # ------------------------------------------------------------ trees
 
-def fit_random_forest(train: DataFrame, features_col: str = "features", label: str = "price",
-                      num_trees: int = 300, max_depth: int = 15, min_leaf: int = 2, seed: int = 42):
-    """MLlib random forest with the forest settings of the default trainer."""
-    from pyspark.ml.regression import RandomForestRegressor
-    rf = RandomForestRegressor(featuresCol=features_col, labelCol=label, numTrees=num_trees,
-                               maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                               featureSubsetStrategy="sqrt", seed=seed, maxBins=64)
-    return rf.fit(train)
+def fit_random_forest(train: DataFrame, features: Sequence[str], label: str = "price", id: str = "id",
+                      num_trees: int = 300, max_depth: int = 15, min_leaf: int = 2, min_split: int = 5,
+                      seed: int = 42) -> Forest:
+    """Random forest with the forest settings of the default trainer."""
+    return fit_forest(train, features, label, id, num_trees, max_depth, min_leaf, min_split, seed)
 
 
 GBT_PRESETS = {

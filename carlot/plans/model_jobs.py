@@ -105,9 +105,9 @@ def cross_validate_r2(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, root: str) -> DataFrame:
-    """Random forest (300 trees, depth 15, leaf ≥ 2, √p features per split); one row per test listing."""
-    data, _ = prepared(spark, root, vector=True)
-    model = md.fit_random_forest(data.where(~F.col("is_test")), seed=SEED)
+    """Random forest (300 trees, depth 15, leaf ≥ 2, split ≥ 5, √p features per split); one row per test listing."""
+    data, state = prepared(spark, root)
+    model = md.fit_random_forest(data.where(~F.col("is_test")), state.feature_names, seed=SEED)
     pred = model.transform(data.where(F.col("is_test")))
     return pred.select("id", F.col("price").alias("actual"), F.col("prediction").alias("predicted"))
 
