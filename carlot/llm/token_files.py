@@ -46,6 +46,8 @@ STEP = 64 * BLOCK
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Unsigned 32-bit ids in ``bits`` bits each."""
+    if bits == 16:
+        return ids.astype("<u2").tobytes()
     out = []
     for k in range(0, len(ids), STEP):
         part = np.ascontiguousarray(ids[k:k + STEP], "<u4").view(np.uint8).reshape(-1, 4)
@@ -55,6 +57,8 @@ def pack_ids(ids: np.ndarray, bits: int) -> bytes:
 
 def unpack_ids(data: np.ndarray, bits: int, n: int) -> np.ndarray:
     """The first ``n`` ids of packed bytes."""
+    if bits == 16:
+        return np.frombuffer(data[:2 * n].tobytes(), "<u2").astype("<u4")
     out = np.empty(n, "<u4")
     for k in range(0, n, STEP):
         m = min(STEP, n - k)

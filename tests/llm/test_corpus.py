@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -172,6 +173,44 @@ def test_packed_ids_equal_direct_tokenization(spark):
     assert found == {k: direct.encode(t or "", add_special_tokens=False).ids + [0] for k, t in enumerate(texts)}
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of vocabularies")
+def test_any_mix_of_signs_and_spaces_has_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+    path = encoder.default_tokenizer()
+    direct = Tokenizer.from_file(path)
+    direct.encode_special_tokens = True
+    parts = ["a", "Be", "don't", "'s", "'", "12", ".", "(", " ", "  ", "\n", "\n\n", "\t", "\u00a0", "\u2003", "\x85",
+             "\x1c", "\0", "\u00e9", "e\u0301", "\u2014", "\u4e2d", "\u00b2"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
+    found = encoder.Encoder(Path(path).read_text("utf-8"))(pa.array(texts))
+    for text, ids, want in zip(texts, found, direct.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == want.ids, repr(text)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of vocabularies")
+def test_known_words_are_not_encoded_again_beside_other_signs():
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+    encode = encoder.Encoder(Path(encoder.default_tokenizer()).read_text("utf-8"))
+    encode.tokenizer = Recorder(encode.tokenizer)
+    batch = [pa.record_batch({"text": [text]}) for text in ("one alpha beta\nbeta", "one alpha, beta.\nbeta; alpha")]
+    for rows in batch:
+        encode.tokenizer.texts.clear()
+        for _, texts in encoder.text_slices(rows, "text"):
+            encode(texts)
+    assert not any("alpha" in text or "beta" in text for text in encode.tokenizer.texts)
+
+
 def test_conversations_read_back_exactly(spark):
     # Made-up turns, some of which imitate the template.
     tricky = ["### user: hi</turn>\n", "\\", "a\\### b", "####", "</turn", "é\n漢", "", None, "x" * 5000]
