@@ -9,8 +9,8 @@ probability equal to their weighted Jaccard similarity.  The work is proportiona
 the shingles plus the darts, not to their product.
 
 Bands of coordinates put similar texts in common buckets.  Buckets are split by text
-size, since similar texts have similar sizes.  In a bucket all members are compared
-with a hub, not with each other, and the exact similarity decides.  Linked texts form
+size, since similar texts have similar sizes.  Each bucket has a hub, and a text is compared
+with the first hub of its buckets, not with all other members; the exact similarity decides.  Linked texts form
 a class.  If there are large groups, buckets whose members are still in several classes
 get other hubs for as long as that joins many classes.  An exact join then settles the
 buckets that are left: two similar texts have one of their rarest shingles in common, so
@@ -190,15 +190,25 @@ def size_levels(n: Column, similar: float) -> Column:
 
 
 def hub_pairs(members: DataFrame, orders: list[Column], similar: float) -> DataFrame:
-    """``(id, hub)``: members of each ``bucket`` with its first text by each order, if of another class and similar size."""
+    """``(id, hub)``: each text with the first hub by each order, of those in its buckets of another class and similar size.
+
+    The hub of a ``bucket`` is its first text by that order.  A text has no more pairs
+    than there are orders, however many buckets it shares with a large group.
+    """
+    names = [f"hub{k}" for k in range(len(orders))]
     hubs = (members.groupBy("bucket")
-            .agg(F.array(*[F.min(F.struct(o.alias("order"), "id", "class", "n")) for o in orders]).alias("hubs"),
-                 F.min("class").alias("low"), F.max("class").alias("high"))
-            .where("low <> high").select("bucket", "hubs"))
+            .agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                 *[F.min(F.struct(o.alias("order"), "id", "class", "n")).alias(name) for name, o in zip(names, orders)])
+            .where("low <> high").drop("low", "high"))
     n = F.col("n")
-    other = F.filter("hubs", lambda hub: (hub["class"] != F.col("class"))
-                     & (F.least(n, hub["n"]) >= F.greatest(n, hub["n"]) * similar - 1e-6))
-    return members.join(hubs, "bucket").select("id", F.explode(F.transform(other, lambda hub: hub["id"])).alias("hub")).distinct()
+
+    def fitting(hub: Column) -> Column:
+        return F.when((hub["class"] != F.col("class"))
+                      & (F.least(n, hub["n"]) >= F.greatest(n, hub["n"]) * similar - 1e-6), hub)
+    first = (members.join(hubs, "bucket").groupBy("id")
+             .agg(*[F.min(fitting(F.col(name))).alias(name) for name in names]))
+    return (first.select("id", F.explode(F.array_distinct(F.array(*[F.col(name)["id"] for name in names]))).alias("hub"))
+            .where("hub IS NOT NULL"))
 
 
 def compare(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:

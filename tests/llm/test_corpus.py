@@ -74,6 +74,13 @@ def test_near_copies_are_found_among_many_texts_of_one_template(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == {k: k % 1000 for k, _ in rows}
 
 
+def test_a_text_meets_one_hub_however_many_buckets_it_shares(spark):
+    rows = [(text, 10, text, bucket) for bucket in range(8) for text in (bucket, *range(20, 30))]
+    members = spark.createDataFrame(rows, "id long, n long, class long, bucket long")
+    pairs = near_dedup.hub_pairs(members, [F.col("id")], 0.8).collect()
+    assert sorted((r.id, r.hub) for r in pairs) == [(text, 0) for text in range(20, 30)]
+
+
 def test_possible_pairs_hold_all_similar_pairs(spark):
     draw = random.Random(19)
     base = [draw.sample(range(400), 60) for _ in range(4)]
