@@ -98,15 +98,15 @@ class Encoder:
         """Ids of different pieces; those that are new are remembered."""
         if len(self.pieces) > CACHED_PIECES:
             self.pieces, self.ids = self.latest
-        at = pc.index_in(pieces, self.pieces).to_numpy(zero_copy_only=False)
-        new = np.flatnonzero(np.isnan(at)) if at.dtype.kind == "f" else np.zeros(0, np.int64)
+        at = pc.index_in(pieces, self.pieces).fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(at < 0)
         joinable = pc.match_substring_regex(pieces.take(pa.array(new)), JOINABLE).to_numpy(zero_copy_only=False)
         joined, rest = new[joinable], new[~joinable]
         at[np.concatenate((joined, rest))] = len(self.pieces) + np.arange(len(new))
         joined, rest = pieces.take(pa.array(joined)), pieces.take(pa.array(rest))
         self.ids = pa.concat_arrays([self.ids, self._joined(joined), self._whole(rest)])
         self.pieces = pa.concat_arrays([self.pieces, joined, rest])
-        ids = self.ids.take(pa.array(at.astype(np.int64)))
+        ids = self.ids.take(pa.array(at))
         self.latest = pieces, ids
         return ids
 

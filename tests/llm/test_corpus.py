@@ -190,7 +190,9 @@ def test_any_mix_of_signs_and_spaces_has_the_tokenizers_ids():
              "\x1c", "\0", "\u00e9", "e\u0301", "\u2014", "\u4e2d", "\u00b2"]
     draw = random.Random(5)
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
-    found = encoder.Encoder(Path(path).read_text("utf-8"))(pa.array(texts))
+    encode = encoder.Encoder(Path(path).read_text("utf-8"))
+    found = encode(pa.array(texts))
+    assert encode(pa.array(texts)) == found and encode(pa.array([None, ""], pa.string())) == [b"", b""]
     for text, ids, want in zip(texts, found, direct.encode_batch(texts, add_special_tokens=False), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == want.ids, repr(text)
 
