@@ -14,8 +14,9 @@ with the first hub of its buckets, not with all other members; the exact similar
 a class.  If there are large groups, buckets whose members are still in several classes
 get other hubs for as long as that joins many classes.  An exact join then settles the
 buckets that are left: two similar texts have one of their rarest shingles in common, so
-all pairs of different classes that do are compared.  Texts that agree word for word are
-one text for all this, so copies cost nothing.
+all pairs of different classes that do are compared.  Those of a large group are found by
+their differences from a common hub instead.  Texts that agree word for word are one text
+for all this, so copies cost nothing.
 
 NULL and empty texts have no shingles; they are equal to each other and near no other
 text.  A text of fewer than five words is a single shingle.  An empty table gives an
@@ -248,13 +249,14 @@ def element_counts(texts: DataFrame) -> np.ndarray:
     return counts
 
 
-def rarest_shingles(texts: DataFrame, similar: float) -> DataFrame:
-    """``(id, class, n, element, place)``: each text's shingles from the rarest on, until fewer than ``similar`` are left.
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """A row with ``element``, ``place`` and ``size`` for each of a set's ``shingles``, from the rarest on up to place ``most``.
 
-    All texts follow one order.  The first shingle that two similar texts have in
-    common is among these for both, whatever the order; rare ones make few pairs.
+    The other columns stay.  All sets follow one order, so what two sets have in common
+    starts at the place of their first common element in both.  Rare ones make few pairs.
     """
-    counts = element_counts(texts)
+    counts = element_counts(sets)
+    names = [c for c in sets.columns if c not in ("shingles", "most")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,37 +266,81 @@ def rarest_shingles(texts: DataFrame, similar: float) -> DataFrame:
             place = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
             values = elements.to_numpy(zero_copy_only=False)
             order = np.lexsort((values, counts[_cells(elements)], owner))
-            take = np.flatnonzero(place <= n[owner] * (1 - similar) + 1e-6)
+            take = np.flatnonzero(place <= batch["most"].to_numpy(zero_copy_only=False)[owner] + 1e-6)
             of = pa.array(owner[take])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(of), batch["class"].take(of), pa.array(n[owner[take]]), pa.array(values[order][take]),
-                 pa.array(place[take])], ["id", "class", "n", "element", "place"])
-    kind = texts.schema["id"].dataType.simpleString()
-    return (texts.select("id", "class", "shingles")
-            .mapInArrow(run, f"id {kind}, class {kind}, n bigint, element int, place bigint"))
+                [*[batch[c].take(of) for c in names], pa.array(values[order][take]), pa.array(place[take]),
+                 pa.array(n[owner[take]])], [*names, "element", "place", "size"])
+    kinds = [f"{c} {sets.schema[c].dataType.simpleString()}" for c in names]
+    return sets.mapInArrow(run, ", ".join([*kinds, "element int", "place bigint", "size bigint"]))
 
 
-def possible_pairs(texts: DataFrame, similar: float, block: int = BLOCK) -> DataFrame:
-    """``(id, hub)``: every pair of ``texts (id, class, shingles)`` of different classes that can be ``similar``.
+def group_hubs(members: DataFrame, least: int = LARGE) -> DataFrame:
+    """``(id, hub)`` for texts of large groups: of all texts in their buckets, the one with the most company."""
+    hubs = members.groupBy("bucket").agg(F.min(F.struct((-F.col("mates")).alias("order"), "id")).alias("hub"))
+    found = stored(members.join(hubs, "bucket").groupBy("id").agg(F.min("hub")["id"].alias("hub")))
+    large = found.groupBy("hub").count().where(F.col("count") > least).select("hub")
+    return stored(found.join(large, "hub").select("id", "hub"))
 
-    The texts with a frequent shingle are cut into blocks, and each two blocks are
-    paired apart from the others, so no shingle is the work of one task.
+
+def differences(texts: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``texts`` with their ``hub``, its class and size, and as ``shingles`` those that only one of both has."""
+    of_hub = texts.select(F.col("id").alias("hub"), F.col("class").alias("hub_class"), F.col("shingles").alias("theirs"))
+    return stored(texts.join(hubs, "id").join(of_hub, "hub").select(
+        "id", "class", "hub", "hub_class", F.size("shingles").alias("n"), F.size("theirs").alias("hub_n"),
+        F.concat(F.array_except("shingles", "theirs"), F.array_except("theirs", "shingles")).alias("shingles")))
+
+
+def possible_pairs(texts: DataFrame, similar: float, block: int = BLOCK, hubs: DataFrame | None = None) -> DataFrame:
+    """``(id, hub)``: pairs of ``texts (id, class, shingles)`` of different classes that link all that are ``similar``.
+
+    Similar texts have one of their rarest shingles in common.  In a large group nearly
+    all texts do, so there ``hubs (id, hub)`` may name a text to measure them by.  Texts
+    with the same hub are similar only if they share enough of their differences from it,
+    or have so few that both are similar to the hub, whose pairs then link them.
+
+    Texts on the same ``side`` need no pair.  Those on an element's largest side are paired
+    with all others only, in blocks, so that no element is the work of one task.
     """
-    rare = stored(rarest_shingles(texts, similar))
-    shared = (rare.groupBy("element").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                          F.ceil(F.count("*") / block).alias("blocks"))
-              .where("low <> high").select("element", "blocks"))
-    rare = stored(rare.join(shared, "element"))
-    own, every = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    one = rare.select("element", own.alias("row"), every.alias("column"), "id", "class", "n", "place")
-    two = rare.select("element", every.alias("row"), own.alias("column"), F.col("id").alias("hub"),
-                      F.col("class").alias("hub_class"), F.col("n").alias("hub_n"), F.col("place").alias("hub_place"))
-    # At the first common shingle, what is left of both texts must hold all that they need to have in common.
-    left = F.least(F.col("n") - F.col("place"), F.col("hub_n") - F.col("hub_place"))
-    return (one.join(two, ["element", "row", "column"])
-            .where((F.col("id") < F.col("hub")) & (F.col("class") != F.col("hub_class"))
-                   & (left * (1 + similar) >= (F.col("n") + F.col("hub_n")) * similar - 1e-6))
-            .select("id", "hub").distinct())
+    if hubs is None:
+        hubs = texts.select("id", F.col("id").alias("hub")).where("false")
+    # Similar texts differ in at most this share of the shingles of both.
+    share = (1 - similar) / (1 + similar)
+    n = F.size("shingles")
+    changes = differences(texts, hubs)
+    whole = texts.join(hubs, "id", "left").select(
+        "id", "class", n.alias("n"), F.lit(0).cast("long").alias("group"),
+        F.when(F.col("hub").isNull(), F.xxhash64("class")).otherwise(F.xxhash64("hub", F.lit("hub"))).alias("side"),
+        (n * (1 - similar)).alias("most"), "shingles")
+    within = changes.select("id", "class", "n", F.xxhash64("hub").alias("group"), F.xxhash64("class").alias("side"),
+                            ((n + F.col("n") * (1 / max(similar, 1e-9) - 1)) / 2).alias("most"), "shingles")
+    # Each by its own order: what is frequent in the texts may be rare among the differences.
+    rare = stored(rarest_shingles(stored(whole)).union(rarest_shingles(within)))
+    key = ["group", "element"]
+    sides = rare.groupBy(*key, "side").count().groupBy(*key).agg(
+        F.max_by("side", "count").alias("main"), F.max("count").alias("most"), F.sum("count").alias("all"))
+    shared = sides.where(F.col("all") > F.col("most")).select(
+        *key, "main", F.ceil((F.col("all") - F.col("most")) / block).alias("rows"), F.ceil(F.col("all") / block).alias("columns"))
+    rare = stored(rare.join(shared, key))
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    values = ["id", "class", "side", "n", "size", "place"]
+    one = rare.where("side <> main").select(*key, own("rows").alias("row"), every("columns").alias("column"), *values)
+    two = rare.select(*key, every("rows").alias("row"), own("columns").alias("column"), (F.col("side") == F.col("main")).alias("large"),
+                      *[F.col(c).alias(f"hub_{c}") for c in values if c != "id"], F.col("id").alias("hub"))
+    # From the first common element on, both must hold all that they need to have in common.
+    left = F.least(F.col("size") - F.col("place"), F.col("hub_size") - F.col("hub_place"))
+    excess = F.col("size") + F.col("hub_size") - (F.col("n") + F.col("hub_n")) * share
+    pairs = (one.join(two, [*key, "row", "column"])
+             .where((F.col("large") | (F.col("id") < F.col("hub"))) & (F.col("side") != F.col("hub_side"))
+                    & (F.col("class") != F.col("hub_class")) & (excess > -1e-6) & (left * 2 >= excess - 1e-6)))
+    to_hub = changes.where((F.col("class") != F.col("hub_class")) & (n <= (F.col("n") + F.col("hub_n")) * share + 1e-6))
+    return (pairs.select("id", "hub").union(to_hub.select("id", "hub"))
+            .select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *, similar: float = SIMILAR,
@@ -330,7 +376,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
         members = mixed_buckets(members, links)
         turn, left = turn + HUBS, members.select("class").distinct().count()
     rest = stored(members.select("id", "class").distinct().join(sets, "id"))
-    links = links.union(compare(possible_pairs(rest, similar), sets, similar).where("linked"))
+    links = links.union(compare(possible_pairs(rest, similar, hubs=group_hubs(members)), sets, similar).where("linked"))
     classes = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     named = texts.select("digest", F.col("id").alias("text_id"))
     return (signed.select("id", "digest").join(named, "digest")

@@ -93,6 +93,24 @@ def test_possible_pairs_hold_all_similar_pairs(spark):
     assert want and want <= found and all(a // 8 != b // 8 for a, b in found)
 
 
+def test_texts_of_a_large_group_are_compared_by_their_differences(spark):
+    draw = random.Random(29)
+    sets = {}
+    for k in range(240):
+        gone = {5 * run + i for run in draw.sample(range(30), draw.randrange(1, 5) if k else 1) for i in range(5)}
+        sets[k] = set(range(150)) - gone | {1000 * (k + 1) + i for i in range(len(gone))}
+    similar = {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    texts = spark.createDataFrame([(k, k, list(s)) for k, s in sets.items()], "id int, class int, shingles array<int>")
+    hubs = spark.createDataFrame([(k, 0) for k in sets], "id int, hub int")
+    found = {(r.id, r.hub) for r in near_dedup.possible_pairs(texts, 0.8, block=50, hubs=hubs).collect()}
+    near = {b for a, b in similar if a == 0} | {0}
+    # Pairs of texts that are both similar to the hub may be left out: the hub links them.
+    assert all(pair in found or near.issuperset(pair) for pair in similar) and all((0, b) in found for b in near - {0})
+    assert any(not near.issuperset(pair) for pair in similar)
+    far = texts.withColumn("class", F.when(F.col("id").isin(*near), 0).otherwise(F.col("id")))
+    assert near_dedup.possible_pairs(far, 0.8, hubs=hubs).count() < near_dedup.possible_pairs(far, 0.8).count() / 3
+
+
 def test_sets_that_can_be_similar_share_a_size_level(spark):
     sizes = spark.range(1, 3000).select(F.col("id").alias("n"), F.ceil(F.col("id") * 0.8 - 1e-9).alias("least"))
     levels = sizes.select(near_dedup.size_levels(F.col("n"), 0.8).alias("a"),
